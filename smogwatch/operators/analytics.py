@@ -53,7 +53,10 @@ def city_pollutant_ranking(readings: DataFrame) -> DataFrame:
     means = readings.groupBy("city").agg(*[F.avg(p).alias(p) for p in POLLUTANTS])
     long = means.select("city", _stack([(p, {"mean_value": F.col(p)}) for p in POLLUTANTS],
                                        "pollutant")).where(F.col("mean_value").isNotNull())
-    rank = F.rank().over(Window.partitionBy("pollutant").orderBy(F.col("mean_value").desc()))
+    # Means are compared at 1e-9, so values equal but for the last bit of a floating-point
+    # sum share a rank.
+    rank = F.rank().over(Window.partitionBy("pollutant").orderBy(
+        F.round(F.col("mean_value"), 9).desc()))
     return long.select("pollutant", "city", "mean_value", rank.cast("int").alias("rank"))
 
 
@@ -82,11 +85,13 @@ def correlation_matrix(readings: DataFrame) -> DataFrame:
 def temp_aqi_regression(readings: DataFrame) -> DataFrame:
     """Per city, least-squares line aqi = intercept + slope * temperature, and r squared."""
     y, x = F.col("aqi").cast("double"), F.col("temperature")
+    both = y.isNotNull() & x.isNotNull()
     agg = readings.groupBy("city").agg(
         F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("_sxy"),
         F.regr_sxx(y, x).alias("_sxx"), F.regr_avgx(y, x).alias("_ax"),
-        F.regr_avgy(y, x).alias("_ay"), safe_corr(y, x).alias("_r"))
-    slope = F.try_divide(F.col("_sxy"), F.col("_sxx"))
+        F.regr_avgy(y, x).alias("_ay"), safe_corr(y, x).alias("_r"),
+        (F.min(F.when(both, x)) < F.max(F.when(both, x))).alias("_x_varies"))
+    slope = F.when(F.col("_x_varies"), F.try_divide(F.col("_sxy"), F.col("_sxx")))
     return agg.select(
         "city", "n", slope.alias("slope"),
         (F.col("_ay") - slope * F.col("_ax")).alias("intercept"),
