@@ -4,8 +4,11 @@ A poll's two responses may land in different triggers, and rows may land twice.
 is decoded by Spark (JSON bodies, list size, first reading) before it reaches the state; the
 per-poll state, kept by `applyInPandasWithState` and keyed by (poll_id, city), only remembers
 the poll's distinct responses and whether it was already decided. A poll is published once,
-when it first becomes complete and accepted; repeats that arrive later are ignored. Undecided
-polls leave the state when the event-time watermark passes their retention.
+when it first becomes complete and accepted; repeats that arrive later are ignored. Once a
+poll is decided its state shrinks to the digests of its responses. By default nothing is
+evicted, so a repeat or a missing half landing any time later is still handled exactly; with a
+`retention` watermark, polls leave the state once the watermark passes their retention, which
+bounds the state at the price of dropping responses that land later than that.
 
 A response that makes an already published poll conflicting cannot unpublish it; the batch
 job, which sees all responses at once, rejects such a poll.
@@ -89,8 +92,8 @@ def _judge(responses: list[dict]) -> tuple[str, dict | None]:
     return "published", row
 
 
-def _poll_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                ) -> Iterator[pd.DataFrame]:
+def _poll_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+                expire: bool = False) -> Iterator[pd.DataFrame]:
     poll_id, city = key
     if state.hasTimedOut:
         state.remove()
@@ -111,18 +114,29 @@ def _poll_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         if row is not None:
             out = pd.DataFrame([{"poll_id": poll_id, "city": city, **row}],
                                columns=ACCEPTED.fieldNames())
-    state.update((decided, json.dumps(seen)))
-    latest = max(r["polled_at"] for r in seen)
-    state.setTimeoutTimestamp((latest + RETENTION_SECONDS) * 1000)
+    kept = seen if decided == "pending" else [
+        {"digest": r["digest"], "polled_at": r["polled_at"]} for r in seen]
+    state.update((decided, json.dumps(kept)))
+    if expire:
+        latest = max(r["polled_at"] for r in seen)
+        state.setTimeoutTimestamp(max((latest + RETENTION_SECONDS) * 1000,
+                                      state.getCurrentWatermarkMs() + 1))
     if out is not None:
         yield out.astype({"poll_id": "int64", "timestamp": "int64"})
 
 
-def accepted_poll_stream(responses: DataFrame, watermark: str = "1 day") -> DataFrame:
+def accepted_poll_stream(responses: DataFrame, retention: str | None = None) -> DataFrame:
     """Accepted polls, each emitted once, from a stream of landed responses."""
-    decoded = decode_responses(responses).withWatermark("event_time", watermark)
+    decoded = decode_responses(responses)
+    timeout, step = GroupStateTimeout.NoTimeout, _poll_state
+    if retention:
+        decoded = decoded.withWatermark("event_time", retention)
+        timeout = GroupStateTimeout.EventTimeTimeout
+
+        def step(key, batches, state):
+            return _poll_state(key, batches, state, expire=True)
     return decoded.groupBy("poll_id", "city").applyInPandasWithState(
-        _poll_state, ACCEPTED, POLL_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        step, ACCEPTED, POLL_STATE, "append", timeout)
 
 
 def stream_poll_ingest(spark: SparkSession, data_dir: str,
