@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-FORMAT_VERSION = "v1"
+FORMAT_VERSION = "v2"
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
