@@ -35,6 +35,10 @@ KEYS = {
     "repeated_observations": ["city", "dt"],
     "reading_gaps": ["city", "gap_start"],
     "poll_rejects": ["poll_id", "city"],
+    "aqi_episodes": ["city", "episode"],
+    "trailing_24h_means": ["partition", "offset"],
+    "correlation_matrix": ["city", "x", "y"],
+    "reading_anomalies": ["partition", "offset", "measure"],
 }
 
 
