@@ -29,19 +29,25 @@ def trunc_toward_zero(c: str | Column) -> Column:
     return col_of(c).try_cast("bigint").cast("double")
 
 
-def safe_corr(y: str | Column, x: str | Column) -> Column:
+def safe_corr(y: str | Column, x: str | Column, over=None) -> Column:
     """Pearson correlation over the rows where both sides are non-NULL.
 
     NULL when fewer than two such rows or when either side takes one value only; never an
     error. Spark's corr() raises a division by zero on a constant series under ANSI mode, and
     merged partial moments of a constant series can differ from zero by rounding, so constancy
     is decided exactly, by comparing each side's least and greatest value over the pairs.
+    With `over`, every aggregate runs as a window function over that window.
     """
     y, x = col_of(y), col_of(x)
+
+    def agg(c: Column) -> Column:
+        return c if over is None else c.over(over)
+
     both = y.isNotNull() & x.isNotNull()
-    varies = ((F.min(F.when(both, x)) < F.max(F.when(both, x)))
-              & (F.min(F.when(both, y)) < F.max(F.when(both, y))))
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    varies = ((agg(F.min(F.when(both, x))) < agg(F.max(F.when(both, x))))
+              & (agg(F.min(F.when(both, y))) < agg(F.max(F.when(both, y)))))
+    r = F.try_divide(agg(F.regr_sxy(y, x)),
+                     F.sqrt(agg(F.regr_sxx(y, x)) * agg(F.regr_syy(y, x))))
     return F.when(varies, r)
 
 

@@ -104,3 +104,15 @@ def test_empty_input_keeps_schema(spark):
     empty = spark.createDataFrame([], READINGS)
     w = windows.enrich_windows(windows.sliding_averages(empty))
     assert w.count() == 0 and len(w.columns) == 25
+
+
+def test_enrichment_equals_join_with_city_summary(spark, odd_dir):
+    from smogwatch.operators.readings import flatten_readings
+    from smogwatch.sources.tables import read_messages
+    from tests.compare import assert_same_rows, spark_rows
+
+    w = windows.sliding_averages(flatten_readings(read_messages(spark, odd_dir))).cache()
+    enriched = windows.enrich_windows(w)
+    joined = w.join(windows.city_window_summary(w), "city").select(*enriched.columns)
+    assert_same_rows(spark_rows(enriched), spark_rows(joined), ["city", "window_start"],
+                     rel=1e-9, abs_=1e-12)
