@@ -70,16 +70,20 @@ def temperature_band_means(readings: DataFrame, band: int = 5) -> DataFrame:
 
 
 def correlation_matrix(readings: DataFrame) -> DataFrame:
-    """Per city, Pearson r and pair count for each of the 28 pairs of distinct measures."""
+    """Per city, Pearson r and pair count for each of the 28 pairs of distinct measures.
+
+    Each reading yields its 28 (x, y) value pairs; one aggregation keyed by (city, x, y) then
+    computes every correlation. Map-side partial aggregation folds the pairs of a task into
+    one row per key before the shuffle.
+    """
     pairs = list(combinations(MEASURES, 2))
-    agg = readings.groupBy("city").agg(
-        *[F.regr_count(F.col(y), F.col(x)).alias(f"n__{x}__{y}") for x, y in pairs],
-        *[safe_corr(F.col(y), F.col(x)).alias(f"r__{x}__{y}") for x, y in pairs])
-    stacked = F.inline(F.array(*[
+    long = readings.select("city", F.inline(F.array(*[
         F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                 F.col(f"n__{x}__{y}").alias("n"), F.col(f"r__{x}__{y}").alias("r"))
-        for x, y in pairs]))
-    return agg.select("city", stacked)
+                 F.col(x).cast("double").alias("xv"), F.col(y).cast("double").alias("yv"))
+        for x, y in pairs])))
+    return long.groupBy("city", "x", "y").agg(
+        F.regr_count(F.col("yv"), F.col("xv")).alias("n"),
+        safe_corr(F.col("yv"), F.col("xv")).alias("r"))
 
 
 def temp_aqi_regression(readings: DataFrame) -> DataFrame:
