@@ -48,7 +48,7 @@ def pair_responses(responses: DataFrame) -> DataFrame:
         F.max("polled_at").alias("polled_at"))
 
 
-def judge_polls(paired: DataFrame) -> DataFrame:
+def classify_polls(paired: DataFrame) -> DataFrame:
     """Add the first reason a poll fails (NULL when accepted) and the decoded first reading."""
     one_air = F.col("air_responses") == 1
     one_weather = F.col("weather_responses") == 1
@@ -71,27 +71,27 @@ def judge_polls(paired: DataFrame) -> DataFrame:
                     ).alias("_temp"))
 
 
-def accepted_polls(judged: DataFrame) -> DataFrame:
+def accepted_polls(classified: DataFrame) -> DataFrame:
     """One reading per accepted poll, from the first element of the air list."""
     first = F.col("_first")
-    return judged.where(F.col("reason").isNull()).select(
+    return classified.where(F.col("reason").isNull()).select(
         *POLL_KEY, F.col("polled_at").alias("timestamp"), F.col("_temp").alias("temperature"),
         first["main"]["aqi"].alias("aqi"),
         *[nan_to_null(first["components"][p]).alias(p) for p in POLLUTANTS],
         first["dt"].alias("dt"))
 
 
-def rejected_polls(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select(
+def rejected_polls(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select(
         *POLL_KEY, "polled_at", "air_status", "weather_status", "reason")
 
 
 def ingest_polls(responses: DataFrame) -> DataFrame:
-    return accepted_polls(judge_polls(pair_responses(responses)))
+    return accepted_polls(classify_polls(pair_responses(responses)))
 
 
 def poll_rejects(responses: DataFrame) -> DataFrame:
-    return rejected_polls(judge_polls(pair_responses(responses)))
+    return rejected_polls(classify_polls(pair_responses(responses)))
 
 
 def poll_messages(accepted: DataFrame) -> DataFrame:
@@ -106,8 +106,8 @@ def poll_messages(accepted: DataFrame) -> DataFrame:
 def poll_success_rates(responses: DataFrame) -> DataFrame:
     """Per city and UTC day of the poll's latest response: polls, accepted, rejected, HTTP
     failures and the success rate."""
-    judged = judge_polls(pair_responses(responses))
-    return (judged.withColumn("day", epoch_day("polled_at"))
+    classified = classify_polls(pair_responses(responses))
+    return (classified.withColumn("day", epoch_day("polled_at"))
             .groupBy("city", "day")
             .agg(F.count(F.lit(1)).alias("polls"),
                  F.count_if(F.col("reason").isNull()).alias("accepted"),

@@ -98,11 +98,11 @@ def ingest_polls(spark: SparkSession, data_dir: str, topic_path: str | None = No
     """
     base = _job_dir(spark, "ingest_polls", data_dir, "poll_responses")
     quarantine = quarantine or TableTarget(path=f"{base}/poll_rejects")
-    judged = polls.judge_polls(polls.pair_responses(read_poll_responses(spark, data_dir))
+    classified = polls.classify_polls(polls.pair_responses(read_poll_responses(spark, data_dir))
                                ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(polls.rejected_polls(judged), quarantine, mode="overwrite")
-        accepted = polls.accepted_polls(judged)
+        write_table(polls.rejected_polls(classified), quarantine, mode="overwrite")
+        accepted = polls.accepted_polls(classified)
         messages = polls.poll_messages(accepted)
         if kafka_servers:
             messages.write.format("kafka").options(**kafka_sink_options(kafka_servers)).save()
@@ -111,7 +111,7 @@ def ingest_polls(spark: SparkSession, data_dir: str, topic_path: str | None = No
         accepted_path = f"{base}/accepted"
         accepted.write.mode("overwrite").parquet(accepted_path)
     finally:
-        judged.unpersist()
+        classified.unpersist()
     return spark.read.parquet(accepted_path).select(*polls.ACCEPTED_COLUMNS)
 
 

@@ -76,7 +76,7 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
 
-def _judge(responses: list[dict]) -> tuple[str, dict | None]:
+def _decide(responses: list[dict]) -> tuple[str, dict | None]:
     """('pending' | 'published' | 'rejected', the accepted row or None)."""
     air = [r for r in responses if r["endpoint"] == "air"]
     weather = [r for r in responses if r["endpoint"] == "weather"]
@@ -110,7 +110,7 @@ def _poll_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
                          for k, v in rec.items()})
     out = None
     if decided == "pending":
-        decided, row = _judge(seen)
+        decided, row = _decide(seen)
         if row is not None:
             out = pd.DataFrame([{"poll_id": poll_id, "city": city, **row}],
                                columns=ACCEPTED.fieldNames())
