@@ -37,7 +37,7 @@ def create_file(folder: str, suffix: str):
     files, base = fs.FileSystem.from_uri(folder)
     files.create_dir(base, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    return f"{folder}/{name}", files.open_output_stream(f"{base}/{name}")
+    return f"{folder}/{name}", files.open_output_stream(f"{base}/{name}", compression=None)
 
 
 def open_file(path: str):
