@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from smogwatch.llm.store import stored
 from smogwatch.llm.words import SPACE, Texts, byte_hashes, mixed, slices, span_hashes
 
 LEAST_WORDS = 20
@@ -63,7 +62,7 @@ def common_word_hashes() -> np.ndarray:
 
 
 def measure(column: pa.Array) -> dict[str, np.ndarray]:
-    """The counts and histograms of each text; see `text_measures`."""
+    """The counts and histograms of each text; see `judge_quality`."""
     texts, count = Texts.of(column), len(column)
     data, rows = texts.data, texts.rows
     start, end, first = texts.words()
@@ -107,52 +106,49 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
     return found
 
 
-def text_measures(documents: DataFrame) -> DataFrame:
-    """doc_id, lang, the counts of COUNTS and the histograms of HISTOGRAMS for every row."""
-    long, many = T.LongType(), T.ArrayType(T.LongType())
-    schema = T.StructType([documents.schema["doc_id"], documents.schema["lang"],
-                           *(T.StructField(n, long) for n in COUNTS),
-                           *(T.StructField(n, many) for n in HISTOGRAMS)])
+def base_failed(found: dict[str, np.ndarray]) -> np.ndarray:
+    """The counting rules: too few words, or too large a share of them in repeated passages."""
+    words = found["n_words"]
+    return (words < LEAST_WORDS) | (100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * words)
+
+
+def references(documents: DataFrame) -> dict[str, np.ndarray]:
+    """For each histogram, a row of counts for each language in COMMON_WORDS that texts have.
 
+    Sums over all texts that pass the counting rules. Tasks add up their own texts first, so a few
+    rows for each task are shuffled and one for each language returns.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[str, str], np.ndarray] = {}
         for batch in batches:
             for part in slices(batch, "text"):
                 found = measure(part.column("text"))
-                tables = [pa.ListArray.from_arrays(
-                    np.arange(len(part) + 1, dtype=np.int32) * found[n].shape[1],
-                    found[n].astype(np.int64).ravel()) for n in HISTOGRAMS]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("lang"),
-                     *(pa.array(found[n].astype(np.int64)) for n in COUNTS), *tables], schema.names)
-
-    return documents.select("doc_id", "lang", "text").mapInArrow(run, schema)
+                good = ~base_failed(found)
+                langs = np.array(part.column("lang").to_pylist(), object)
+                for lang in COMMON_WORDS:
+                    rows = good & (langs == lang)
+                    for name in HISTOGRAMS if rows.any() else ():
+                        sums[lang, name] = sums.get((lang, name), 0) + found[name][rows].sum(axis=0)
+        rows = [(lang, name, i, int(n)) for (lang, name), counts in sums.items() for i, n in enumerate(counts)]
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
+            (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["lang", "name", "bin", "n"])
+
+    sums = documents.select("text", "lang").mapInArrow(run, "lang string, name string, bin long, n long").groupBy(
+        "lang", "name", "bin").agg(F.sum("n").alias("n")).toPandas()
+    return {name: sums[sums.name == name].pivot(index="lang", columns="bin", values="n").to_numpy(float)
+            for name in HISTOGRAMS}
 
 
-def base_failed():
-    """The counting rules: too few words, or too large a share of them in repeated passages."""
-    return (F.col("n_words") < LEAST_WORDS) | (
-        100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-
-
-def references(measures: DataFrame) -> dict[str, np.ndarray]:
-    """For each histogram, a row of shares for each language in COMMON_WORDS that texts have.
+def divergence(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
+    """The least Jensen-Shannon distance (0 to 1) of each histogram to any row of `reference`.
 
-    Sums over all texts that pass the counting rules; what returns is a few rows.
+    Without a reference nothing is far.
     """
-    sizes = {"classes": 7, "common_words": len(common_word_hashes()) + 1}
-    sums = measures.where(F.col("lang").isin(*COMMON_WORDS)).where(~base_failed()).groupBy("lang").agg(
-        *(F.array(*(F.sum(F.col(n)[i]) for i in range(size))).alias(n) for n, size in sizes.items()))
-    rows = sums.orderBy("lang").collect()
-    return {n: np.array([r[n] for r in rows], float).reshape(len(rows), size) for n, size in sizes.items()}
-
-
-def divergence(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """The least Jensen-Shannon distance (0 to 1) of each histogram to any row of `reference`."""
     def entropy(p: np.ndarray) -> np.ndarray:
         return -(p * np.log2(np.where(p > 0, p, 1))).sum(axis=-1)
 
     p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    least = np.ones(len(counts))
+    least = np.full(len(counts), 1.0 if len(reference) else 0.0)
     for row in reference:
         q = row / max(row.sum(), 1)
         apart = entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2
@@ -160,37 +156,38 @@ def divergence(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return least
 
 
-def judged_measures(measures: DataFrame) -> DataFrame:
-    """Add base_failed, the two distances and the verdict `kept` to a table of measures."""
-    known = references(measures)
-    schema = T.StructType([*measures.drop(*HISTOGRAMS).schema, T.StructField("class_distance", T.DoubleType()),
-                           T.StructField("word_distance", T.DoubleType())])
+def judge_quality(documents: DataFrame) -> DataFrame:
+    """Measure every text and say which to keep.
+
+    documents: text, lang and any other columns that aren't called like those added: n_words,
+    word_chars, n_symbols, n_dup_lines, n_repeat_words, class_distance, word_distance, base_failed
+    and kept. All rows return. A null or empty text has no words and fails. Texts too short to
+    compare are judged by the counting rules alone; so are all where no text has a known language.
+    The language of a text only serves the references: any language's prose is accepted, whatever
+    `lang` says.
+    """
+    known = references(documents)
+    names = documents.columns
+    schema = T.StructType([
+        *documents.schema, *(T.StructField(n, T.LongType()) for n in COUNTS),
+        *(T.StructField(n, T.DoubleType()) for n in ("class_distance", "word_distance")),
+        *(T.StructField(n, T.BooleanType()) for n in ("base_failed", "kept"))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = {n: batch.column(n) for n in batch.schema.names if n not in HISTOGRAMS}
-            for name, histogram in zip(("class_distance", "word_distance"), HISTOGRAMS):
-                counts = batch.column(histogram).flatten().to_numpy().reshape(len(batch), -1)
-                columns[name] = pa.array(divergence(counts, known[histogram]) if len(known[histogram])
-                                         else np.zeros(len(batch)))
-            yield pa.RecordBatch.from_pydict(columns)
-
-    odd_classes = (F.col("class_distance") > MOST_CLASS_DISTANCE) & (
-        F.col("n_words") >= LEAST_WORDS_FOR_CLASSES)
-    odd_words = (F.col("word_distance") > MOST_WORD_DISTANCE) & (
-        F.col("n_words") >= LEAST_WORDS_FOR_COMMON)
-    return (measures.mapInArrow(run, schema).withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & ~odd_classes & ~odd_words))
+            for part in slices(batch, "text"):
+                found = measure(part.column("text"))
+                words, failed = found["n_words"], base_failed(found)
+                classes, common = (divergence(found[n], known[n]) for n in HISTOGRAMS)
+                odd = (classes > MOST_CLASS_DISTANCE) & (words >= LEAST_WORDS_FOR_CLASSES)
+                odd |= (common > MOST_WORD_DISTANCE) & (words >= LEAST_WORDS_FOR_COMMON)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in names), *(pa.array(found[n].astype(np.int64)) for n in COUNTS),
+                     pa.array(classes), pa.array(common), pa.array(failed), pa.array(~failed & ~odd)], schema.names)
 
+    return documents.mapInArrow(run, schema)
 
-def judge_quality(documents: DataFrame) -> DataFrame:
-    """Measure every text and say which to keep.
 
-    documents: doc_id, text and lang; other columns are ignored. Returns doc_id, n_words,
-    word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and both distances for
-    every row. A null or empty text has no words and fails. Texts too short to compare are judged
-    by the counting rules alone; so are all where no text has a known language. The language of
-    a text only serves the references: any language's prose is accepted, whatever `lang` says.
-    """
-    return judged_measures(stored(text_measures(documents), "measures")).select(
-        "doc_id", *COUNTS, "base_failed", "kept", "class_distance", "word_distance")
+def document_quality(documents: DataFrame) -> DataFrame:
+    """doc_id with the measures and verdict of every document of a table."""
+    return judge_quality(documents.select("doc_id", "text", "lang")).drop("text", "lang")
