@@ -12,9 +12,11 @@ whole text at once.
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -62,7 +64,11 @@ class ChunkEncoder:
         self.pieces: list[str] = []
 
     def encode_texts(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        gc.disable()  # a collection would look through millions of ids and find nothing to free
+        try:
+            return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        finally:
+            gc.enable()
 
     def agreeing(self, texts: Texts, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """For cuts at byte `at` between words that begin at `before` and end at `after`."""
@@ -97,19 +103,19 @@ class ChunkEncoder:
         return bounds[np.diff(bounds, prepend=-1) > 0]
 
     def remember(self, texts: list[str]) -> None:
-        for text, ids in zip(texts, self.encode_texts(texts)):
-            slot = self.count
-            if slot == len(self.lengths):
-                self.lengths, self.places = (np.concatenate([x, np.zeros_like(x)])
-                                             for x in (self.lengths, self.places))
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.lengths[slot], self.places[slot] = len(ids), self.used
-            self.used += len(ids)
-            self.count += 1
-            if self.decodes:
-                self.pieces.append(self.tokenizer.decode(ids, skip_special_tokens=False))
+        found = self.encode_texts(texts)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        ends = self.used + np.cumsum(lengths)
+        count, used = self.count + len(found), int(ends[-1])
+        while count > len(self.lengths):
+            self.lengths, self.places = (np.concatenate([x, np.zeros_like(x)]) for x in (self.lengths, self.places))
+        while used > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.lengths[self.count:count], self.places[self.count:count] = lengths, ends - lengths
+        self.ids[self.used:used] = np.fromiter(chain.from_iterable(found), np.int32, used - self.used)
+        self.count, self.used = count, used
+        if self.decodes:
+            self.pieces += self.tokenizer.decode_batch(found, skip_special_tokens=False)
 
     def chunks(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The slots of all chunks of a column, and where each text's chunks begin."""

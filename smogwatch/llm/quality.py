@@ -113,10 +113,11 @@ def base_failed(found: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def references(documents: DataFrame) -> dict[str, np.ndarray]:
-    """For each histogram, a row of counts for each language in COMMON_WORDS that texts have.
+    """For each histogram, a row of shares for each language in COMMON_WORDS that texts have.
 
-    Sums over all texts that pass the counting rules. Tasks add up their own texts first, so a few
-    rows for each task are shuffled and one for each language returns.
+    Sums over all texts that pass the counting rules; each counts alike, so a few long ones can't
+    shape a reference. Tasks add up their own texts first, so a few rows for each task are shuffled
+    and one for each language returns.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[str, str], np.ndarray] = {}
@@ -128,17 +129,21 @@ def references(documents: DataFrame) -> dict[str, np.ndarray]:
                 for lang in COMMON_WORDS:
                     rows = good & (langs == lang)
                     for name in HISTOGRAMS if rows.any() else ():
-                        sums[lang, name] = sums.get((lang, name), 0) + found[name][rows].sum(axis=0)
-        rows = [(lang, name, i, int(n)) for (lang, name), counts in sums.items() for i, n in enumerate(counts)]
+                        sums[lang, name] = sums.get((lang, name), 0) + shares(found[name][rows]).sum(axis=0)
+        rows = [(lang, name, i, float(n)) for (lang, name), counts in sums.items() for i, n in enumerate(counts)]
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
-            (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["lang", "name", "bin", "n"])
+            (pa.string(), pa.string(), pa.int64(), pa.float64()))], ["lang", "name", "bin", "n"])
 
-    sums = documents.select("text", "lang").mapInArrow(run, "lang string, name string, bin long, n long").groupBy(
+    sums = documents.select("text", "lang").mapInArrow(run, "lang string, name string, bin long, n double").groupBy(
         "lang", "name", "bin").agg(F.sum("n").alias("n")).toPandas()
     return {name: sums[sums.name == name].pivot(index="lang", columns="bin", values="n").to_numpy(float)
             for name in HISTOGRAMS}
 
 
+def shares(counts: np.ndarray) -> np.ndarray:
+    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+
 def divergence(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """The least Jensen-Shannon distance (0 to 1) of each histogram to any row of `reference`.
 
@@ -147,7 +152,7 @@ def divergence(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     def entropy(p: np.ndarray) -> np.ndarray:
         return -(p * np.log2(np.where(p > 0, p, 1))).sum(axis=-1)
 
-    p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    p = shares(counts)
     least = np.full(len(counts), 1.0 if len(reference) else 0.0)
     for row in reference:
         q = row / max(row.sum(), 1)
