@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogwatch.llm import bpe, idfile, langid, mixing, quality, simhash, surrogates, urlfilter, warc
+from smogwatch.llm import bpe, idfile, langid, mixing, neighbours, quality, simhash, surrogates, urlfilter, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +29,10 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encoding_digests(table(spark, data_dir, "documents"), word_tokenizer())
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbours.nearest_of_twentieth(table(spark, data_dir, "embeddings"))
+
+
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return surrogates.private_texts(table(spark, data_dir, "documents"))
 
