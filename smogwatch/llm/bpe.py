@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from smogwatch.llm.words import SPACE, Texts, byte_hashes, slices, spread
 
 CHUNK_WORDS = 1
+#: A worker keeps so many chunks, and half as many if it keeps their decoded texts too.
 KEPT_CHUNKS = 1_000_000
 
 
@@ -42,7 +43,7 @@ def load_tokenizer(path: str):
 
 
 class ChunkEncoder:
-    """A tokenizer with the chunks that it has met, at most `KEPT_CHUNKS` and one slice's more.
+    """A tokenizer with the chunks that it has met; it forgets them when they are too many.
 
     chunk_words: mean number of words in a chunk. Short chunks are shared by the most texts.
     decodes: keep each chunk's decoded text too.
@@ -120,7 +121,7 @@ class ChunkEncoder:
     def chunks(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The slots of all chunks of a column, and where each text's chunks begin."""
         texts = Texts.of(column)
-        if self.count > KEPT_CHUNKS:
+        if self.count > KEPT_CHUNKS // (1 + self.decodes):
             self.forget()
         bounds = self.cut(texts)
         start, end = bounds[:-1], bounds[1:]

@@ -37,7 +37,7 @@ FLIPS = np.concatenate([
     np.array([BITS[i] | BITS[j] for half in (range(32), range(32, 64))
               for i, j in combinations(half, 2)], np.uint64)])
 NEAR = 1 + len(BITS)  # the first flips: none and single bits
-PART_VALUES = 6_000_000
+PART_VALUES = 3_000_000
 
 
 def text_fingerprints(column: pa.Array, shingle: int) -> np.ndarray:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 19
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -86,7 +86,7 @@ def powers(base: int, count: int) -> np.ndarray:
     while len(table) < count:
         step = np.uint64(pow(base, len(table), 1 << 64))
         table = np.concatenate([table, table * step])
-    if len(table) <= 4 * SLICE_BYTES:
+    if len(table) <= 2 * SLICE_BYTES:
         _POWERS[base] = table
     return table[:count]
 
