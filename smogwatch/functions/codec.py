@@ -2,7 +2,8 @@
 
 Decoding parses each payload once with `from_json` against a declared schema (never an inferred
 one). The parse is permissive: a field of the wrong JSON type becomes NULL and the rest of the
-record is kept, while text that is not a JSON object is reported as unparseable.
+record is kept, while text that is not a JSON object is reported as unparseable. The parser stops
+after the first value, so what may follow it has a check of its own.
 """
 
 from __future__ import annotations
@@ -10,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smogwatch.functions.columns import col_of, nan_to_null
+from smogwatch.functions.columns import col_of, finite_or_null
 from smogwatch.model import CORRUPT_FIELD, MESSAGE_DECODE, POLLUTANTS
 
-DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+STRICT_OPTIONS = {"allowSingleQuotes": "false"}
+DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT_OPTIONS}
+#: A closing brace, or a string and a comma, before something that can't follow within an object.
+#: Arrays and long strings may hold these too.
+UNUSUAL = r'\}\s*(?:[^\s,}\]]|,\s*[^"\s])|"\s*,\s*[{\[]'
 ENCODE_OPTIONS = {"ignoreNullFields": "false"}
 GENERIC_OBJECT = "map<string,string>"
 
@@ -23,6 +28,29 @@ def decode_message(value: str | Column) -> Column:
     return F.from_json(col_of(value).cast("string"), MESSAGE_DECODE, DECODE_OPTIONS)
 
 
+def ends_with_object(text: Column) -> Column:
+    """Whether nothing follows the object that a JSON text begins with.
+
+    Most texts show it by ending in a brace, having as many opening as closing ones and nothing
+    unusual between. Others are parsed as the only element of an array and as the only member of
+    an object; no rest of a text passes both.
+    """
+    def count(brace: str) -> Column:
+        return F.length(text) - F.length(F.replace(text, F.lit(brace), F.lit("")))
+
+    alone = F.coalesce(
+        (F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{GENERIC_OBJECT}>", STRICT_OPTIONS)) == 1)
+        & (F.size(F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), GENERIC_OBJECT, STRICT_OPTIONS)) == 1),
+        F.lit(False))
+    return text.rlike(r"\}\s*$") & F.when(
+        (count("{") == count("}")) & ~text.rlike(UNUSUAL), F.lit(True)).otherwise(alone)
+
+
+def strict_body(body: Column) -> Column:
+    """A response body, or NULL if something follows its JSON object."""
+    return F.when(ends_with_object(body), body)
+
+
 def is_json_object(text: Column, doc: Column) -> Column:
     """Whether the decoded text was a JSON object.
 
@@ -32,7 +60,7 @@ def is_json_object(text: Column, doc: Column) -> Column:
     time, as a generic map, which succeeds exactly for a well-formed object.
     """
     return doc.isNotNull() & F.when(doc[CORRUPT_FIELD].isNull(), F.lit(True)).otherwise(
-        F.from_json(text, GENERIC_OBJECT).isNotNull())
+        F.from_json(text, GENERIC_OBJECT, STRICT_OPTIONS).isNotNull()) & ends_with_object(text)
 
 
 def city_is_string(doc: Column) -> Column:
@@ -44,12 +72,12 @@ def city_text(doc: Column) -> Column:
 
 
 def reading_fields(doc: Column) -> list[Column]:
-    """Measures of a decoded message, with NaN as NULL."""
+    """Measures of a decoded message, with numbers that aren't finite as NULL."""
     aq = doc["air_quality"]
     return [
-        nan_to_null(doc["temperature"]).alias("temperature"),
+        finite_or_null(doc["temperature"]).alias("temperature"),
         aq["main"]["aqi"].alias("aqi"),
-        *[nan_to_null(aq["components"][p]).alias(p) for p in POLLUTANTS],
+        *[finite_or_null(aq["components"][p]).alias(p) for p in POLLUTANTS],
     ]
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smogwatch.model import DAY, HOUR, MAX_EPOCH_DAY, MAX_TIMESTAMP_SECONDS, POLLUTANTS
+from smogwatch.model import DAY, HOUR, MAX_EPOCH_DAY, MAX_TIMESTAMP_SECONDS, MIN_EPOCH_DAY, POLLUTANTS
 
 
 def col_of(c: str | Column) -> Column:
@@ -24,6 +24,12 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def finite_or_null(c: str | Column) -> Column:
+    """A measurement is a finite number; anything else is missing."""
+    c = col_of(c)
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
+
+
 def trunc_toward_zero(c: str | Column) -> Column:
     """Drop the fraction, as Python's int() does: 21.9 -> 21.0, -3.7 -> -3.0, -0.5 -> 0.0."""
     return col_of(c).try_cast("bigint").cast("double")
@@ -54,13 +60,14 @@ def safe_corr(y: str | Column, x: str | Column, over=None) -> Column:
 def epoch_to_timestamp(seconds: str | Column) -> Column:
     """Whole epoch seconds to a timestamp; NULL beyond the range a timestamp can hold."""
     s = col_of(seconds)
-    return F.when(F.abs(s) <= F.lit(MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(s))
+    return F.when(s.between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(s))
 
 
 def floor_to(seconds: str | Column, step: int) -> Column:
-    """Largest multiple of `step` not above the value (exact integer arithmetic)."""
+    """Largest multiple of `step` not above the value (exact integer arithmetic); NULL if a
+    bigint can't hold it."""
     s = col_of(seconds)
-    return s - F.pmod(s, F.lit(step))
+    return F.try_subtract(s, F.pmod(s, F.lit(step)))
 
 
 def hour_start(seconds: str | Column) -> Column:
@@ -68,10 +75,10 @@ def hour_start(seconds: str | Column) -> Column:
 
 
 def epoch_day(seconds: str | Column) -> Column:
-    """UTC date of an epoch-second value; NULL after 9999-12-31."""
+    """UTC date of an epoch-second value; NULL before 0001-01-01 and after 9999-12-31."""
     d = floor_to(seconds, DAY) / F.lit(DAY)
     d = d.cast("bigint")
-    return F.when(d <= F.lit(MAX_EPOCH_DAY), F.date_from_unix_date(d.cast("int")))
+    return F.when(d.between(MIN_EPOCH_DAY, MAX_EPOCH_DAY), F.date_from_unix_date(d.try_cast("int")))
 
 
 def timestamp_day(ts: str | Column) -> Column:

@@ -42,6 +42,7 @@ SLIDE_SECONDS = HOUR
 # that has a date (9999-12-31).
 MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
 MAX_EPOCH_DAY = 2_932_896
+MIN_EPOCH_DAY = -719_162
 
 # --- raw tables -----------------------------------------------------------------------------
 

@@ -218,7 +218,7 @@ def trailing_24h_means(readings: DataFrame) -> DataFrame:
         *[F.sum(F.col(m).cast("double")).alias(f"s_{m}") for m in value_cols],
         *[F.count(m).alias(f"c_{m}") for m in value_cols])
     fanned = panes.select("*", F.explode(F.sequence(F.lit(1), F.lit(23))).alias("_k"))
-    prior = (fanned.groupBy("city", (F.col("_h") + F.col("_k") * F.lit(HOUR)).alias("_h"))
+    prior = (fanned.groupBy("city", F.try_add("_h", F.col("_k") * F.lit(HOUR)).alias("_h"))
              .agg(*[F.sum(f"s_{m}").alias(f"ps_{m}") for m in value_cols],
                   *[F.sum(f"c_{m}").alias(f"pc_{m}") for m in value_cols]))
 
@@ -228,12 +228,14 @@ def trailing_24h_means(readings: DataFrame) -> DataFrame:
     copies = base.select(F.lit(None).cast("int").alias("partition"),
                          F.lit(None).cast("bigint").alias("offset"), "city",
                          F.lit(None).cast("bigint").alias("timestamp"),
-                         (F.col("timestamp") + F.lit(DAY)).alias("_t"), F.lit(1).alias("_kind"),
+                         F.try_add("timestamp", F.lit(DAY)).alias("_t"), F.lit(1).alias("_kind"),
                          *value_cols)
-    both = own.unionByName(copies).withColumn("_h", floor_to("_t", HOUR))
-    w = Window.partitionBy("city", "_h").orderBy("_t")
+    both = own.unionByName(copies).withColumn("_h", floor_to("_t", HOUR)).withColumn(
+        "_s", F.col("_t") - F.col("_h"))
+    w = Window.partitionBy("city", "_h").orderBy("_s")
     upto = w.rangeBetween(Window.unboundedPreceding, 0)
-    after = w.rangeBetween(1, Window.unboundedFollowing)
+    # Later copies come first in falling order, so their sum grows by a row at a time.
+    after = Window.partitionBy("city", "_h").orderBy(F.desc("_s")).rangeBetween(Window.unboundedPreceding, -1)
     is_own, is_copy = F.col("_kind") == 0, F.col("_kind") == 1
     parts = both.select(
         "partition", "offset", "city", "timestamp", "_h", "_kind",

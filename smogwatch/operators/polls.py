@@ -7,12 +7,12 @@ the work shuffles on the poll key, which spreads evenly however skewed the citie
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from smogwatch.functions.codec import encode_message, message_struct
-from smogwatch.functions.columns import epoch_day, nan_to_null
+from smogwatch.functions.codec import STRICT_OPTIONS, encode_message, message_struct, strict_body
+from smogwatch.functions.columns import epoch_day, finite_or_null
 from smogwatch.model import POLLUTANTS
 
 POLL_KEY = ["poll_id", "city"]
@@ -31,6 +31,21 @@ WEATHER_BODY = T.StructType([
 ])
 
 
+def air_list(body: str) -> Column:
+    """The typed `list` of an air body; NULL if the body isn't a JSON object."""
+    return F.from_json(strict_body(F.col(body)), AIR_BODY, STRICT_OPTIONS)["list"]
+
+
+def has_elements(typed: Column, body: str) -> Column:
+    """Whether the list has an element, of any type. Only lists without a typed one are read again."""
+    anything = F.from_json(strict_body(F.col(body)), "list array<string>", STRICT_OPTIONS)["list"]
+    return F.coalesce(F.when(F.size(typed) > 0, F.lit(True)), F.size(anything) > 0, F.lit(False))
+
+
+def weather_temperature(body: str) -> Column:
+    return finite_or_null(F.from_json(strict_body(F.col(body)), WEATHER_BODY, STRICT_OPTIONS)["main"]["temp"])
+
+
 def pair_responses(responses: DataFrame) -> DataFrame:
     """One row per (poll_id, city): how many distinct responses each endpoint gave, the single
     response of each endpoint when there is exactly one, and the latest poll time."""
@@ -54,9 +69,9 @@ def classify_polls(paired: DataFrame) -> DataFrame:
     one_weather = F.col("weather_responses") == 1
     air_status = F.when(one_air, F.col("air.status_code"))
     weather_status = F.when(one_weather, F.col("weather.status_code"))
-    paired = paired.withColumn("_list", F.from_json(F.col("air.body"), AIR_BODY)["list"])
+    paired = paired.withColumn("_list", air_list("air.body"))
     first = F.get(F.col("_list"), 0)
-    has_reading = F.coalesce(F.size(F.col("_list")) > 0, F.lit(False))
+    has_reading = has_elements(F.col("_list"), "air.body")
     reason = (F.when(F.col("air_responses") == 0, F.lit("missing_air"))
               .when(F.col("weather_responses") == 0, F.lit("missing_weather"))
               .when(~one_air | ~one_weather, F.lit("conflicting"))
@@ -67,8 +82,7 @@ def classify_polls(paired: DataFrame) -> DataFrame:
         *POLL_KEY, "polled_at", air_status.alias("air_status"),
         weather_status.alias("weather_status"), reason.alias("reason"),
         first.alias("_first"),
-        nan_to_null(F.from_json(F.col("weather.body"), WEATHER_BODY)["main"]["temp"]
-                    ).alias("_temp"))
+        weather_temperature("weather.body").alias("_temp"))
 
 
 def accepted_polls(classified: DataFrame) -> DataFrame:
@@ -77,7 +91,7 @@ def accepted_polls(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(
         *POLL_KEY, F.col("polled_at").alias("timestamp"), F.col("_temp").alias("temperature"),
         first["main"]["aqi"].alias("aqi"),
-        *[nan_to_null(first["components"][p]).alias(p) for p in POLLUTANTS],
+        *[finite_or_null(first["components"][p]).alias(p) for p in POLLUTANTS],
         first["dt"].alias("dt"))
 
 

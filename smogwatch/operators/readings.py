@@ -1,8 +1,8 @@
 """Topic records to typed readings, and the quarantine of records that cannot become one.
 
-Each payload is parsed exactly once. A record becomes a reading when its value is UTF-8 text
+Each payload is parsed once, and again only where the first parse flags it. A record becomes a reading when its value is UTF-8 text
 holding a JSON object whose `city` is a JSON string and whose `timestamp` is a JSON integer.
-Any other field that is missing, NULL, NaN or of the wrong JSON type is NULL in the reading.
+Any other field that is missing, NULL, not finite or of the wrong JSON type is NULL in the reading.
 Every record lands in exactly one of the two outputs.
 """
 
@@ -19,7 +19,7 @@ from smogwatch.functions.codec import (
     reading_fields,
 )
 from smogwatch.functions.columns import epoch_day, utf8_text
-from smogwatch.model import MEASURES, READING_COLUMNS
+from smogwatch.model import READING_COLUMNS
 
 
 def decode_records(messages: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def decode_records(messages: DataFrame) -> DataFrame:
     step = messages.select(
         "partition", "offset", F.col("timestamp").alias("received_at"), "value",
         F.col("value").cast("string").alias("_text"))
-    step = step.withColumn("_doc", decode_message("_text"))
+    # A generator keeps later filters above the parse, which would otherwise run once in each.
+    step = step.select("*", F.inline(F.array(F.struct(decode_message("_text").alias("_doc")))))
     text, doc = F.col("_text"), F.col("_doc")
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0)
@@ -70,15 +71,6 @@ def message_rejects(messages: DataFrame) -> DataFrame:
                     utf8_text("value").alias("value")))
 
 
-def split_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Readings and rejects from one decode, for jobs that store both."""
-    return flatten_readings(messages), message_rejects(messages)
-
-
 def with_event_date(readings: DataFrame) -> DataFrame:
     """Add event_date, the UTC date of the reading time; NULL after 9999-12-31."""
     return readings.withColumn("event_date", epoch_day("timestamp"))
-
-
-def measures() -> list[str]:
-    return list(MEASURES)

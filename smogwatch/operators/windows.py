@@ -64,7 +64,7 @@ def window_sums(readings: DataFrame, window_seconds: int = WINDOW_SECONDS,
     fanned = panes.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_k"))
     fanned = fanned.withColumn(
-        "start_s", F.col("pane_start") - F.col("_k") * F.lit(slide_seconds))
+        "start_s", F.try_subtract("pane_start", F.col("_k") * F.lit(slide_seconds)))
     return (fanned.groupBy("city", "start_s")
             .agg(F.sum("readings").alias("readings"),
                  *[F.sum(f"sum_{m}").alias(f"sum_{m}") for m in MEASURES],
@@ -79,7 +79,7 @@ def sliding_averages(readings: DataFrame, window_seconds: int = WINDOW_SECONDS,
     return sums.select(
         "city",
         epoch_to_timestamp("start_s").alias("window_start"),
-        epoch_to_timestamp(F.col("start_s") + F.lit(window_seconds)).alias("window_end"),
+        epoch_to_timestamp(F.try_add("start_s", F.lit(window_seconds))).alias("window_end"),
         *[F.try_divide(F.col(f"sum_{m}"), F.col(f"n_{m}")).alias(f"avg_{m}")
           for m in MEASURES])
 
@@ -174,7 +174,7 @@ def window_median_temperature(readings: DataFrame, window_seconds: int = WINDOW_
         "city", "temperature", floor_to("timestamp", slide_seconds).alias("pane_start"),
         F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_k"))
     fanned = fanned.withColumn(
-        "start_s", F.col("pane_start") - F.col("_k") * F.lit(slide_seconds))
+        "start_s", F.try_subtract("pane_start", F.col("_k") * F.lit(slide_seconds)))
     return (fanned.groupBy("city", "start_s")
             .agg(F.percentile_approx("temperature", 0.5, accuracy).alias("median_temperature"))
             .select("city", epoch_to_timestamp("start_s").alias("window_start"),

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smogwatch.sources.tables import is_directory
+
 FORMAT_VERSION = "v2"
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -61,8 +63,8 @@ class TableTarget:
 
 
 def jdbc_column_types(schema: T.StructType) -> str:
-    """Column types for a JDBC table created from a DataFrame schema: strings as VARCHAR."""
-    return ", ".join(f"{f.name} VARCHAR(1024)" for f in schema.fields
+    """Column types for a JDBC table created from a DataFrame schema: strings as TEXT, of any length."""
+    return ", ".join(f"{f.name} TEXT" for f in schema.fields
                      if isinstance(f.dataType, T.StringType))
 
 
@@ -99,14 +101,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
        .partitionBy(*partition_by).parquet(path))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
 # --- versioned snapshot tables ------------------------------------------------------------
 #
 # Parquet has no MERGE. A keyed table is kept as numbered snapshots, partitions `version=N` of
@@ -116,7 +110,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_snapshot(spark: SparkSession, path: str,
                   schema: T.StructType) -> tuple[DataFrame, int] | None:
     """The newest snapshot of a versioned table and its number, or None if there is none."""
-    if not path_exists(spark, path):
+    if not is_directory(spark, path):
         return None
     full = spark.read.parquet(path)
     latest = full.agg(F.max("version")).first()[0]

@@ -72,25 +72,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
-def stream_topic_files(spark: SparkSession, path: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic records landed as Parquet files in a folder, read as a stream."""
-    reader = spark.readStream.schema(TOPIC_RECORDS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def kafka_source_options(bootstrap_servers: str, topic: str = TOPIC,
                          starting_offsets: str = "earliest",
                          max_offsets_per_trigger: int | None = None,
                          extra: dict[str, str] | None = None) -> dict[str, str]:
-    """Options for `readStream.format("kafka")` subscribed to the readings topic."""
+    """Options for `readStream.format("kafka")` subscribed to the readings topic.
+
+    A stream fails when the topic no longer holds records that it hasn't read; a caller who
+    accepts the loss can say so in `extra`."""
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
@@ -107,9 +101,3 @@ def stream_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str =
 
 def kafka_sink_options(bootstrap_servers: str, topic: str = TOPIC) -> dict[str, str]:
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
-
-
-def as_topic_records(values: DataFrame, value_col: str = "value") -> DataFrame:
-    """Shape a column of payloads as keyless topic records for a Kafka or file sink."""
-    return values.select(F.lit(None).cast("binary").alias("key"),
-                         F.col(value_col).cast("binary").alias("value"))

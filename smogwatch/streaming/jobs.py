@@ -24,8 +24,9 @@ from smogwatch.model import HIGH_AQI, MEASURES, READING_COLUMNS, READINGS, WINDO
 from smogwatch.operators import readings as rd
 from smogwatch.operators import stats, windows
 from smogwatch.sources.storage import job_dir, replace_partitions
-from smogwatch.sources.tables import stream_table, table_path
+from smogwatch.sources.tables import is_directory, stream_table, table_path
 
+MOST_AHEAD = "INTERVAL 1 DAY"
 WINDOW_OUT = ["city", "window_start", "window_end"] + [f"avg_{m}" for m in MEASURES]
 
 
@@ -68,6 +69,28 @@ def _topic(spark: SparkSession, data_dir: str, source: DataFrame | None) -> Data
     return source if source is not None else stream_table(spark, data_dir, "air_messages")
 
 
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a stream stored, with its declared schema; empty if it never stored a row."""
+    if not is_directory(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def with_batch_id(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+
+
+def quarantine_future(readings: DataFrame, base: str) -> DataFrame:
+    """Readings that may move a watermark: those at most MOST_AHEAD ahead of their broker time.
+
+    A single time in milliseconds lies in a far century and would make every later reading late.
+    A stream of its own stores such readings under `quarantine`."""
+    future = ~F.coalesce(F.col("event_time") <= F.col("received_at") + F.expr(MOST_AHEAD), F.lit(False))
+    run_available(readings.where(future).writeStream.outputMode("append").format("parquet").option(
+        "path", f"{base}/quarantine"), f"{base}/quarantine-checkpoint")
+    return readings.where(~future)
+
+
 # --- sliding windows ----------------------------------------------------------------------
 
 def _window_aggregate(readings: DataFrame) -> DataFrame:
@@ -83,7 +106,7 @@ def run_window_updates(spark: SparkSession, data_dir: str, watermark: str | None
     base = _dir(spark, job, data_dir, "air_messages")
     r = topic_readings(_topic(spark, data_dir, source))
     if watermark:
-        r = r.withWatermark("event_time", watermark)
+        r = quarantine_future(r, base).withWatermark("event_time", watermark)
     agg = _window_aggregate(r)
     log = f"{base}/log"
     run_available(agg.writeStream.outputMode("update").foreachBatch(append_batches(log)),
@@ -137,7 +160,8 @@ def stream_enriched_results(spark: SparkSession, data_dir: str,
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(enrich),
                   f"{base}/checkpoint")
-    return spark.read.parquet(table)
+    enriched = windows.enrich_windows(spark.createDataFrame([], agg.schema)).schema
+    return read_batches(spark, table, with_batch_id(enriched))
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, watermark: str = "2 hours",
@@ -145,12 +169,13 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, watermark: str =
     """Emit each 24-hour window once, when the watermark closes it, for every measure whose
     window average reaches its limit."""
     base = _dir(spark, "threshold_alerts", data_dir, "air_messages")
-    r = topic_readings(_topic(spark, data_dir, source)).withWatermark("event_time", watermark)
+    r = quarantine_future(topic_readings(_topic(spark, data_dir, source)), base).withWatermark(
+        "event_time", watermark)
     alerts = windows.threshold_violation_windows(_window_aggregate(r), WINDOW_LIMITS)
     out = f"{base}/alerts"
     run_available(alerts.writeStream.outputMode("append").format("parquet").option("path", out),
                   f"{base}/checkpoint")
-    return spark.read.parquet(out)
+    return read_batches(spark, out, alerts.schema)
 
 
 # --- per-reading streams ------------------------------------------------------------------
@@ -165,8 +190,7 @@ def stream_high_aqi_alerts(spark: SparkSession, data_dir: str, limit: int = HIGH
     out = f"{base}/alerts"
     run_available(alerts.writeStream.outputMode("append").format("parquet").option("path", out),
                   f"{base}/checkpoint")
-    return spark.read.parquet(out).select(
-        "partition", "offset", "city", "event_time", "aqi", "received_at")
+    return read_batches(spark, out, alerts.schema)
 
 
 def stream_raw_archive(spark: SparkSession, data_dir: str,
@@ -203,7 +227,8 @@ def stream_reading_stats(spark: SparkSession, data_dir: str,
             decoded.unpersist()
 
     run_available(records.writeStream.foreachBatch(process), f"{base}/checkpoint")
-    return spark.read.parquet(stats_path).select(*stats.READING_STATS_COLUMNS)
+    schema = stats.reading_stats(spark.createDataFrame([], READINGS)).schema
+    return read_batches(spark, stats_path, schema).select(*stats.READING_STATS_COLUMNS)
 
 
 # --- running per-key state ----------------------------------------------------------------
@@ -226,7 +251,7 @@ def stream_latest_per_city(spark: SparkSession, data_dir: str,
         F.struct("timestamp", "received_at", "partition", "offset")).alias("_row")
     ).select("_row.*")
     log = _run_keyed_updates(spark, data_dir, "latest_per_city", latest)
-    return last_per_key(spark.read.parquet(log), ["city"], list(READING_COLUMNS))
+    return last_per_key(read_batches(spark, log, with_batch_id(latest.schema)), ["city"], list(READING_COLUMNS))
 
 
 def stream_city_running_stats(spark: SparkSession, data_dir: str,
@@ -235,7 +260,7 @@ def stream_city_running_stats(spark: SparkSession, data_dir: str,
     r = rd.flatten_readings(_topic(spark, data_dir, source))
     running = stats.city_stats_summary(r)
     log = _run_keyed_updates(spark, data_dir, "city_running_stats", running)
-    return last_per_key(spark.read.parquet(log), ["city"], running.columns)
+    return last_per_key(read_batches(spark, log, with_batch_id(running.schema)), ["city"], running.columns)
 
 
 def stream_daily_city_stats(spark: SparkSession, data_dir: str,
@@ -245,4 +270,4 @@ def stream_daily_city_stats(spark: SparkSession, data_dir: str,
     dated = r.withColumn("day", epoch_day("timestamp")).where(F.col("day").isNotNull())
     daily = stats.group_statistics(dated, ["city", "day"])
     log = _run_keyed_updates(spark, data_dir, "daily_city_stats", daily)
-    return last_per_key(spark.read.parquet(log), ["city", "day"], daily.columns)
+    return last_per_key(read_batches(spark, log, with_batch_id(daily.schema)), ["city", "day"], daily.columns)

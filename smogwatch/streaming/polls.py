@@ -25,15 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from smogwatch.functions.columns import nan_to_null
+from smogwatch.functions.columns import epoch_to_timestamp, finite_or_null
 from smogwatch.model import POLLUTANTS
-from smogwatch.operators.polls import ACCEPTED_COLUMNS, AIR_BODY, WEATHER_BODY, poll_messages
+from smogwatch.operators.polls import (
+    ACCEPTED_COLUMNS,
+    air_list,
+    has_elements,
+    poll_messages,
+    weather_temperature,
+)
 from smogwatch.sources.storage import job_dir
 from smogwatch.sources.tables import stream_table, table_path
 from smogwatch.streaming.jobs import append_batches, run_available
 
-RETENTION_SECONDS = 86400
-
 ACCEPTED = T.StructType([
     T.StructField("poll_id", T.LongType()),
     T.StructField("city", T.StringType()),
@@ -54,22 +58,21 @@ RESPONSE_FIELDS = ["digest", "endpoint", "status_code", "polled_at", "has_readin
 def decode_responses(responses: DataFrame) -> DataFrame:
     """One typed row per landed response: a digest of the whole row (equal rows, equal
     digests), the status, whether an air body holds a reading, and the decoded fields."""
-    air_list = F.from_json(F.col("body"), AIR_BODY)["list"]
-    first = F.get(air_list, 0)
+    found = air_list("body")
+    first = F.get(found, 0)
     is_air = F.col("endpoint") == "air"
     digest = F.sha2(F.to_json(F.struct("poll_id", "city", "polled_at", "endpoint",
                                        "status_code", "body"),
                               {"ignoreNullFields": "false"}), 256)
     return responses.select(
         "poll_id", "city", digest.alias("digest"), "endpoint", "status_code", "polled_at",
-        F.when(is_air, F.coalesce(F.size(air_list) > 0, F.lit(False)))
+        F.when(is_air, has_elements(found, "body"))
          .otherwise(F.lit(False)).alias("has_reading"),
-        F.when(~is_air, nan_to_null(F.from_json(F.col("body"), WEATHER_BODY)["main"]["temp"])
-               ).alias("temperature"),
+        F.when(~is_air, weather_temperature("body")).alias("temperature"),
         F.when(is_air, first["main"]["aqi"]).alias("aqi"),
-        *[F.when(is_air, nan_to_null(first["components"][p])).alias(p) for p in POLLUTANTS],
+        *[F.when(is_air, finite_or_null(first["components"][p])).alias(p) for p in POLLUTANTS],
         F.when(is_air, first["dt"]).alias("dt"),
-        F.timestamp_seconds("polled_at").alias("event_time"))
+        epoch_to_timestamp("polled_at").alias("event_time"))
 
 
 def _none(v):
@@ -93,7 +96,7 @@ def _decide(responses: list[dict]) -> tuple[str, dict | None]:
 
 
 def _poll_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-                expire: bool = False) -> Iterator[pd.DataFrame]:
+                retention: int | None = None) -> Iterator[pd.DataFrame]:
     poll_id, city = key
     if state.hasTimedOut:
         state.remove()
@@ -117,24 +120,26 @@ def _poll_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
     kept = seen if decided == "pending" else [
         {"digest": r["digest"], "polled_at": r["polled_at"]} for r in seen]
     state.update((decided, json.dumps(kept)))
-    if expire:
+    if retention is not None:
         latest = max(r["polled_at"] for r in seen)
-        state.setTimeoutTimestamp(max((latest + RETENTION_SECONDS) * 1000,
+        state.setTimeoutTimestamp(max((latest + retention) * 1000,
                                       state.getCurrentWatermarkMs() + 1))
     if out is not None:
         yield out.astype({"poll_id": "int64", "timestamp": "int64"})
 
 
-def accepted_poll_stream(responses: DataFrame, retention: str | None = None) -> DataFrame:
-    """Accepted polls, each emitted once, from a stream of landed responses."""
+def accepted_poll_stream(responses: DataFrame, retention: int | None = None) -> DataFrame:
+    """Accepted polls, each emitted once, from a stream of landed responses.
+
+    retention: seconds for which a poll's responses may follow its latest one; None keeps all."""
     decoded = decode_responses(responses)
     timeout, step = GroupStateTimeout.NoTimeout, _poll_state
-    if retention:
-        decoded = decoded.withWatermark("event_time", retention)
+    if retention is not None:
+        decoded = decoded.withWatermark("event_time", f"{retention} seconds")
         timeout = GroupStateTimeout.EventTimeTimeout
 
         def step(key, batches, state):
-            return _poll_state(key, batches, state, expire=True)
+            return _poll_state(key, batches, state, retention)
     return decoded.groupBy("poll_id", "city").applyInPandasWithState(
         step, ACCEPTED, POLL_STATE, "append", timeout)
 
@@ -159,5 +164,5 @@ def stream_poll_ingest(spark: SparkSession, data_dir: str,
             df.unpersist()
 
     run_available(accepted.writeStream.foreachBatch(publish), f"{base}/checkpoint")
-    return spark.read.schema(ACCEPTED.add("batch_id", T.LongType())).parquet(rows_path).select(
+    return spark.read.schema(T.StructType([*ACCEPTED.fields, T.StructField("batch_id", T.LongType())])).parquet(rows_path).select(
         *ACCEPTED_COLUMNS)
