@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from smogwatch.llm.words import SPACE, Texts, byte_hashes, slices, spread
+from smogwatch.llm.words import Texts, byte_hashes, slices, spread
 
 CHUNK_WORDS = 1
-#: A worker keeps so many chunks, and half as many if it keeps their decoded texts too.
-KEPT_CHUNKS = 1_000_000
+LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+MARKS = np.array([b < 127 and chr(b).isprintable() and not chr(b).isalnum() and b != 32 for b in range(256)])
+#: A worker keeps so many chunks, and a third as many if it keeps their decoded texts too.
+KEPT_CHUNKS = 1_500_000
 
 
 def load_tokenizer(path: str):
@@ -53,6 +55,7 @@ class ChunkEncoder:
         self.tokenizer = load_tokenizer(path)
         self.chunk_words = chunk_words
         self.decodes = decodes
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.joins: dict[int, bool] = {}
         self.forget()
 
@@ -71,19 +74,21 @@ class ChunkEncoder:
         finally:
             gc.enable()
 
-    def agreeing(self, texts: Texts, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """For cuts at byte `at` between words that begin at `before` and end at `after`."""
+    def agreeing(self, texts: Texts, at: np.ndarray) -> np.ndarray:
+        """Which of the cuts at bytes `at` leave the ids as they are."""
         data = texts.data
-        kinds = (data[at - 1].astype(np.int64) << 24) | (data[at].astype(np.int64) << 16)
-        following = np.minimum(at + 1, len(data) - 1)
-        kinds |= (data[following].astype(np.int64) << 8) | (SPACE[data[following]] & 1)
+        following = data[np.minimum(at + 1, len(data) - 1)]
+        kinds = (data[at - 1].astype(np.int64) << 16) | (data[at].astype(np.int64) << 8) | following
         codes, found = pd.factorize(kinds)
         example = np.zeros(len(found), np.int64)
         example[codes] = np.arange(len(codes))
         new = [i for i, kind in enumerate(found.tolist()) if kind not in self.joins]
         if new:
-            left = [data[before[i]:at[i]].tobytes().decode() for i in example[new]]
-            right = [data[at[i]:after[i]].tobytes().decode() for i in example[new]]
+            cuts = at[example[new]]
+            bounds = np.sort(np.concatenate([at, texts.rows]))
+            before = bounds[np.searchsorted(bounds, cuts) - 1]
+            after = bounds[np.searchsorted(bounds, cuts, side="right")]
+            left, right = ([data[a:b].tobytes().decode() for a, b in zip(x, y)] for x, y in ((before, cuts), (cuts, after)))
             for i, a, b, both in zip(new, self.encode_texts(left), self.encode_texts(right),
                                      self.encode_texts([a + b for a, b in zip(left, right)])):
                 self.joins[int(found[i])] = a + b == both
@@ -94,13 +99,17 @@ class ChunkEncoder:
         start, end, first = texts.words()
         inner = np.ones(len(start), bool)
         inner[first[1:][np.diff(first) > 0] - 1] = False
-        inner = np.flatnonzero(inner)
         if self.chunk_words > 1:
-            tail = byte_hashes(texts.data, start[inner], end[inner])
-            inner = inner[tail % np.uint64(self.chunk_words) == 0]
-        if len(inner):
-            inner = inner[self.agreeing(texts, end[inner], start[inner], end[inner + 1])]
-        bounds = np.sort(np.concatenate([end[inner], texts.rows]))
+            inner &= byte_hashes(texts.data, start, end) % np.uint64(self.chunk_words) == 0
+        at = end[inner]
+        data = texts.data
+        if self.chunk_words == 1 and not any(name in data.tobytes() for name in self.special):
+            # Marks after a word are chunks too, so the word is the same with and without them.
+            marks = np.flatnonzero(MARKS[data[1:]] & LETTERS[data[:-1]]) + 1
+            at = np.concatenate([at, marks[~np.isin(marks, texts.rows)]])
+        if len(at):
+            at = at[self.agreeing(texts, at)]
+        bounds = np.sort(np.concatenate([at, texts.rows]))
         return bounds[np.diff(bounds, prepend=-1) > 0]
 
     def remember(self, texts: list[str]) -> None:
@@ -121,7 +130,7 @@ class ChunkEncoder:
     def chunks(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The slots of all chunks of a column, and where each text's chunks begin."""
         texts = Texts.of(column)
-        if self.count > KEPT_CHUNKS // (1 + self.decodes):
+        if self.count > KEPT_CHUNKS // (1 + 2 * self.decodes):
             self.forget()
         bounds = self.cut(texts)
         start, end = bounds[:-1], bounds[1:]
