@@ -140,5 +140,3 @@ READINGS = T.StructType([
     T.StructField("aqi", T.IntegerType()),
     *[T.StructField(p, T.DoubleType()) for p in POLLUTANTS],
 ])
-
-REJECT_REASONS = ("unparseable", "no_city", "no_timestamp")
