@@ -132,22 +132,41 @@ def aqi_episodes(readings: DataFrame, limit: int = HIGH_AQI) -> DataFrame:
 def reading_anomalies(readings: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Readings whose value lies at least `threshold` sample deviations from its city's mean.
 
-    The per (city, measure) moments are a small table joined back to the unpivoted readings.
+    A city's means and deviations are one row, joined to each reading before it is unpivoted.
     """
-    long = readings.select(
-        "partition", "offset", "city", "timestamp",
-        _stack([(m, {"value": F.col(m).cast("double")}) for m in MEASURES], "measure")
-    ).where(F.col("value").isNotNull())
-    moments = long.groupBy("city", "measure").agg(
-        F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"),
-        F.count(F.lit(1)).alias("_n"))
-    moments = moments.where((F.col("_n") >= 2) & (F.col("_sd") > 0))
-    scored = long.join(moments, ["city", "measure"], "inner").select(
-        "partition", "offset", "city", "timestamp", "measure", "value",
-        ((F.col("value") - F.col("_mean")) / F.col("_sd")).alias("z"))
+    moments = readings.groupBy("city").agg(
+        *[F.avg(m).alias(f"_mean_{m}") for m in MEASURES],
+        *[F.when(F.count(m) >= 2, F.stddev_samp(m)).alias(f"_sd_{m}") for m in MEASURES])
+    scored = readings.join(moments, "city").select(
+        "partition", "offset", "city", "timestamp", _stack([(m, {
+            "value": F.col(m).cast("double"),
+            "z": F.when(F.col(f"_sd_{m}") > 0, (F.col(m) - F.col(f"_mean_{m}")) / F.col(f"_sd_{m}")),
+        }) for m in MEASURES], "measure"))
     return scored.where(F.abs(F.col("z")) >= F.lit(threshold))
 
 
+def lagged_temperature_correlations(hourly: DataFrame, most_hours: int = 24) -> DataFrame:
+    """Per city, measure and lag: Pearson r of an hour's mean temperature with the measure's mean
+    `lag_hours` later, over the hours where both exist, and their number.
+
+    hourly: the rows of `hourly_city_means`. Every lag has a row, without pairs too. Means are
+    compared at 1e-9, so a measure that varies by rounding alone counts as constant.
+    """
+    start = F.unix_seconds("hour_start")
+    lags = F.explode(F.sequence(F.lit(0), F.lit(most_hours))).alias("lag_hours")
+    warmth = hourly.where(F.col("avg_temperature").isNotNull()).select(
+        "city", start.alias("_from"), F.round("avg_temperature", 9).alias("_warmth"), lags)
+    later = hourly.select("city", start.alias("_at"), _stack(
+        [(m, {"_value": F.round(F.col(f"avg_{m}"), 9)}) for m in MEASURES if m != "temperature"], "measure"))
+    pairs = warmth.withColumn("_at", F.col("_from") + F.col("lag_hours") * F.lit(HOUR)).join(
+        later, ["city", "_at"]).select("city", "measure", "lag_hours", "_warmth", "_value")
+    nothing = F.lit(None).cast("double")
+    every = later.select("city", "measure").distinct().select(
+        "city", "measure", lags, nothing.alias("_warmth"), nothing.alias("_value"))
+    return pairs.unionByName(every).groupBy("city", "measure", "lag_hours").agg(
+        F.regr_count("_value", "_warmth").alias("n"), safe_corr("_value", "_warmth").alias("r"))
+
+
 def approx_pollutant_percentiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of each pollutant per city.
 

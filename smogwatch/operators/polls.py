@@ -63,26 +63,43 @@ def pair_responses(responses: DataFrame) -> DataFrame:
         F.max("polled_at").alias("polled_at"))
 
 
-def classify_polls(paired: DataFrame) -> DataFrame:
-    """Add the first reason a poll fails (NULL when accepted) and the decoded first reading."""
-    one_air = F.col("air_responses") == 1
-    one_weather = F.col("weather_responses") == 1
-    air_status = F.when(one_air, F.col("air.status_code"))
-    weather_status = F.when(one_weather, F.col("weather.status_code"))
-    paired = paired.withColumn("_list", air_list("air.body"))
-    first = F.get(F.col("_list"), 0)
-    has_reading = has_elements(F.col("_list"), "air.body")
-    reason = (F.when(F.col("air_responses") == 0, F.lit("missing_air"))
-              .when(F.col("weather_responses") == 0, F.lit("missing_weather"))
+def classify_polls(responses: DataFrame) -> DataFrame:
+    """Per poll: the first reason it fails (NULL when accepted) and the decoded first reading.
+
+    Bodies are decoded before the one shuffle, which carries a digest in their place. Rows that
+    repeat a response have its digest; an endpoint with two digests has conflicting responses.
+    """
+    is_air, is_weather = F.col("endpoint") == "air", F.col("endpoint") == "weather"
+    success = F.coalesce(F.col("status_code") == 200, F.lit(True))
+    decoded = responses.withColumn("_list", F.when(is_air & success, air_list("body"))).select(
+        *POLL_KEY, "endpoint", "polled_at", "status_code",
+        F.struct("polled_at", "status_code", F.sha2("body", 256).alias("body")).alias("_digest"),
+        F.when(is_air & success, has_elements(F.col("_list"), "body")).alias("_has_reading"),
+        F.get(F.col("_list"), 0).alias("_first"),
+        F.when(is_weather & success, weather_temperature("body")).alias("_temp"))
+
+    def single(endpoint: Column) -> Column:
+        digest = F.when(endpoint, F.col("_digest"))
+        return F.min(digest) == F.max(digest)
+
+    polls = decoded.groupBy(*POLL_KEY).agg(
+        F.max("polled_at").alias("polled_at"),
+        single(is_air).alias("_one_air"), single(is_weather).alias("_one_weather"),
+        F.max(F.when(is_air, F.col("status_code"))).alias("_air_status"),
+        F.max(F.when(is_weather, F.col("status_code"))).alias("_weather_status"),
+        F.max("_has_reading").alias("_has_reading"), F.max("_first").alias("_first"),
+        F.max("_temp").alias("_temp"))
+    one_air, one_weather = F.col("_one_air"), F.col("_one_weather")
+    reason = (F.when(one_air.isNull(), F.lit("missing_air"))
+              .when(one_weather.isNull(), F.lit("missing_weather"))
               .when(~one_air | ~one_weather, F.lit("conflicting"))
-              .when(F.col("air.status_code") != 200, F.lit("air_status"))
-              .when(F.col("weather.status_code") != 200, F.lit("weather_status"))
-              .when(~has_reading, F.lit("empty_list")))
-    return paired.select(
-        *POLL_KEY, "polled_at", air_status.alias("air_status"),
-        weather_status.alias("weather_status"), reason.alias("reason"),
-        first.alias("_first"),
-        weather_temperature("weather.body").alias("_temp"))
+              .when(F.col("_air_status") != 200, F.lit("air_status"))
+              .when(F.col("_weather_status") != 200, F.lit("weather_status"))
+              .when(~F.col("_has_reading"), F.lit("empty_list")))
+    return polls.select(
+        *POLL_KEY, "polled_at", F.when(one_air, F.col("_air_status")).alias("air_status"),
+        F.when(one_weather, F.col("_weather_status")).alias("weather_status"),
+        reason.alias("reason"), "_first", "_temp")
 
 
 def accepted_polls(classified: DataFrame) -> DataFrame:
@@ -101,11 +118,11 @@ def rejected_polls(classified: DataFrame) -> DataFrame:
 
 
 def ingest_polls(responses: DataFrame) -> DataFrame:
-    return accepted_polls(classify_polls(pair_responses(responses)))
+    return accepted_polls(classify_polls(responses))
 
 
 def poll_rejects(responses: DataFrame) -> DataFrame:
-    return rejected_polls(classify_polls(pair_responses(responses)))
+    return rejected_polls(classify_polls(responses))
 
 
 def poll_messages(accepted: DataFrame) -> DataFrame:
@@ -120,7 +137,7 @@ def poll_messages(accepted: DataFrame) -> DataFrame:
 def poll_success_rates(responses: DataFrame) -> DataFrame:
     """Per city and UTC day of the poll's latest response: polls, accepted, rejected, HTTP
     failures and the success rate."""
-    classified = classify_polls(pair_responses(responses))
+    classified = classify_polls(responses)
     return (classified.withColumn("day", epoch_day("polled_at"))
             .groupBy("city", "day")
             .agg(F.count(F.lit(1)).alias("polls"),

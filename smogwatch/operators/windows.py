@@ -161,21 +161,21 @@ def threshold_violation_windows(windows: DataFrame,
 
 
 def window_median_temperature(readings: DataFrame, window_seconds: int = WINDOW_SECONDS,
-                              slide_seconds: int = SLIDE_SECONDS,
-                              accuracy: int = 10000) -> DataFrame:
-    """Approximate median temperature per city and sliding window.
+                              slide_seconds: int = SLIDE_SECONDS, sketch_size: int = 2048) -> DataFrame:
+    """Approximate median temperature per city and sliding window; NULL without a temperature.
 
-    Each reading is sent to the windows that contain it and summarised by Spark's mergeable
-    quantile sketch, whose partial aggregates are combined map-side. The returned value is one
-    of the window's temperatures with rank error at most n / accuracy.
+    Each pane is summed up in one quantile sketch, and a window merges the sketches of its panes.
+    The result is one of the window's temperatures. Up to `sketch_size` of them it is exact; beyond,
+    its rank is off by about 2 / sketch_size of their number.
     """
     k = _check_sizes(window_seconds, slide_seconds)
-    fanned = readings.select(
-        "city", "temperature", floor_to("timestamp", slide_seconds).alias("pane_start"),
-        F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_k"))
-    fanned = fanned.withColumn(
-        "start_s", F.try_subtract("pane_start", F.col("_k") * F.lit(slide_seconds)))
-    return (fanned.groupBy("city", "start_s")
-            .agg(F.percentile_approx("temperature", 0.5, accuracy).alias("median_temperature"))
-            .select("city", epoch_to_timestamp("start_s").alias("window_start"),
-                    "median_temperature"))
+    panes = readings.groupBy("city", floor_to("timestamp", slide_seconds).alias("pane_start")).agg(
+        F.count("temperature").alias("_n"),
+        F.kll_sketch_agg_double(F.col("temperature"), sketch_size).alias("_sketch"))
+    fanned = panes.select("*", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_k"))
+    merged = fanned.groupBy(
+        "city", F.try_subtract("pane_start", F.col("_k") * F.lit(slide_seconds)).alias("start_s")).agg(
+        F.sum("_n").alias("_n"), F.kll_merge_agg_double(F.col("_sketch"), sketch_size).alias("_sketch"))
+    median = F.when(F.col("_n") > 0, F.kll_sketch_get_quantile_double("_sketch", F.lit(0.5)))
+    return merged.select("city", epoch_to_timestamp("start_s").alias("window_start"),
+                         median.alias("median_temperature"))

@@ -236,6 +236,10 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.correlation_matrix(_readings(spark, data_dir))
 
 
+def lagged_temperature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.lagged_temperature_correlations(hourly_city_means(spark, data_dir))
+
+
 def temp_aqi_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.temp_aqi_regression(_readings(spark, data_dir))
 

@@ -9,13 +9,12 @@ output rather than appending to it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from smogwatch.model import READINGS, RESULTS_TABLE, STATS_TABLE
-from smogwatch.operators import polls, readings, serving, stats, windows
+from smogwatch.model import READINGS, RESULTS_TABLE, STATS_TABLE, TOPIC
+from smogwatch.operators import history, polls, readings, serving, stats, windows
 from smogwatch.sources.storage import (
     TableTarget,
     job_dir,
@@ -26,6 +25,7 @@ from smogwatch.sources.storage import (
 )
 from smogwatch.sources.tables import (
     kafka_sink_options,
+    published_records,
     read_cities,
     read_messages,
     read_poll_responses,
@@ -33,6 +33,8 @@ from smogwatch.sources.tables import (
     table_path,
 )
 
+#: Records of a topic partition that a merge of the statistics table writes together.
+MERGED_OFFSETS = 10_000_000
 ARCHIVE_SCHEMA = T.StructType([*READINGS.fields, T.StructField("event_date", T.DateType())])
 
 
@@ -40,31 +42,28 @@ def _job_dir(spark: SparkSession, job: str, data_dir: str, *tables: str) -> str:
     return job_dir(spark, job, *[table_path(data_dir, t) for t in tables])
 
 
+def store_window_results(records: DataFrame, results: TableTarget, quarantine: TableTarget) -> DataFrame:
+    """Store the undecodable records of a topic, and the enriched windows of all others.
+
+    Each of the two writes decodes the topic for itself; keeping it decoded would take more room
+    than the topic.
+    """
+    write_table(readings.message_rejects(records), quarantine, mode="overwrite")
+    enriched = windows.enrich_windows(windows.sliding_averages(readings.flatten_readings(records)))
+    write_table(enriched, results, mode="overwrite")
+    return read_target(records.sparkSession, results).select(*enriched.columns)
+
+
 def window_results_job(spark: SparkSession, data_dir: str,
                        results: TableTarget | None = None,
                        quarantine: TableTarget | None = None) -> DataFrame:
     """All topic records as one batch: quarantine the undecodable ones, compute 24-hour sliding
     averages per city enriched with the city's correlations and threshold temperatures, and
-    store them as the results table (created from the output schema if absent).
-
-    The payloads are decoded once and kept for the two writes.
-    """
+    store them as the results table (created from the output schema if absent)."""
     base = _job_dir(spark, "window_results", data_dir, "air_messages")
-    results = results or TableTarget(path=f"{base}/{RESULTS_TABLE}")
-    quarantine = quarantine or TableTarget(path=f"{base}/message_rejects")
-    decoded = readings.decode_records(read_messages(spark, data_dir)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejects = decoded.where(F.col("reason").isNotNull()).select(
-            "partition", "offset", "received_at", "reason",
-            F.make_valid_utf8(F.col("value").cast("string")).alias("value"))
-        write_table(rejects, quarantine, mode="overwrite")
-        good = readings.decoded_readings_from(decoded)
-        enriched = windows.enrich_windows(windows.sliding_averages(good))
-        write_table(enriched, results, mode="overwrite")
-    finally:
-        decoded.unpersist()
-    return read_target(spark, results).select(*enriched.columns)
+    return store_window_results(
+        read_messages(spark, data_dir), results or TableTarget(path=f"{base}/{RESULTS_TABLE}"),
+        quarantine or TableTarget(path=f"{base}/message_rejects"))
 
 
 def raw_readings_archive(spark: SparkSession, data_dir: str,
@@ -73,7 +72,7 @@ def raw_readings_archive(spark: SparkSession, data_dir: str,
     partitions it writes, so the archive holds each record once."""
     path = archive_path or f"{_job_dir(spark, 'raw_archive', data_dir, 'air_messages')}/readings"
     dated = readings.with_event_date(readings.flatten_readings(read_messages(spark, data_dir)))
-    replace_partitions(dated, path, ["event_date"])
+    replace_partitions(dated.hint("rebalance", "event_date"), path, ["event_date"])
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_SCHEMA.fieldNames())
 
 
@@ -84,7 +83,8 @@ def stats_backfill_merge(spark: SparkSession, data_dir: str,
     keys inserted, other keys untouched. A rerun leaves the same rows."""
     path = table_path_ or f"{_job_dir(spark, 'stats_merge', data_dir, 'air_messages')}/{STATS_TABLE}"
     rows = stats.reading_stats(readings.flatten_readings(read_messages(spark, data_dir)))
-    return merge_snapshot(spark, path, rows, ["partition", "offset"])
+    block = F.concat_ws("-", "partition", F.expr(f"offset div {MERGED_OFFSETS}"))
+    return merge_snapshot(spark, path, rows, ["partition", "offset"], block)
 
 
 def ingest_polls(spark: SparkSession, data_dir: str, topic_path: str | None = None,
@@ -98,21 +98,49 @@ def ingest_polls(spark: SparkSession, data_dir: str, topic_path: str | None = No
     """
     base = _job_dir(spark, "ingest_polls", data_dir, "poll_responses")
     quarantine = quarantine or TableTarget(path=f"{base}/poll_rejects")
-    classified = polls.classify_polls(polls.pair_responses(read_poll_responses(spark, data_dir))
-                               ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(polls.rejected_polls(classified), quarantine, mode="overwrite")
-        accepted = polls.accepted_polls(classified)
-        messages = polls.poll_messages(accepted)
-        if kafka_servers:
-            messages.write.format("kafka").options(**kafka_sink_options(kafka_servers)).save()
-        else:
-            messages.write.mode("overwrite").parquet(topic_path or f"{base}/topic")
-        accepted_path = f"{base}/accepted"
-        accepted.write.mode("overwrite").parquet(accepted_path)
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(accepted_path).select(*polls.ACCEPTED_COLUMNS)
+    classified_path, accepted_path = f"{base}/classified", f"{base}/accepted"
+    classified = polls.classify_polls(read_poll_responses(spark, data_dir))
+    classified.write.mode("overwrite").parquet(classified_path)
+    classified = spark.read.schema(classified.schema).parquet(classified_path)
+    write_table(polls.rejected_polls(classified), quarantine, mode="overwrite")
+    accepted = polls.accepted_polls(classified)
+    messages = polls.poll_messages(accepted)
+    if kafka_servers:
+        messages.write.format("kafka").options(**kafka_sink_options(kafka_servers)).save()
+    else:
+        messages.write.mode("overwrite").parquet(topic_path or f"{base}/{TOPIC}")
+    accepted.write.mode("overwrite").parquet(accepted_path)
+    return spark.read.schema(accepted.schema).parquet(accepted_path).select(*polls.ACCEPTED_COLUMNS)
+
+
+def responses_to_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole service in one run: landed responses become messages, and the messages read back
+    become the results table, the statistics table and the dashboard's datasets.
+
+    Returns the results table. Rejected polls are quarantined and influence no other table.
+    """
+    base = _job_dir(spark, "responses_to_results", data_dir, "poll_responses", "cities")
+    topic = f"{base}/{TOPIC}"
+    ingest_polls(spark, data_dir, topic_path=topic, quarantine=TableTarget(path=f"{base}/poll_rejects"))
+    records = published_records(spark, topic)
+    rows = stats.reading_stats(readings.flatten_readings(records)).withColumn("id", F.col("offset"))
+    rows.write.mode("overwrite").parquet(f"{base}/{STATS_TABLE}")
+    store_dashboard(spark.read.schema(rows.schema).parquet(f"{base}/{STATS_TABLE}"),
+                    read_cities(spark, data_dir), f"{base}/dashboard")
+    return store_window_results(records, TableTarget(path=f"{base}/{RESULTS_TABLE}"),
+                                TableTarget(path=f"{base}/message_rejects"))
+
+
+def store_dashboard(history: DataFrame, cities: DataFrame, folder: str) -> list[str]:
+    """Write the dashboard's three datasets, each in a folder of its own; returns their names."""
+    datasets = {
+        "aqi_map_points": serving.aqi_map_points(history, cities),
+        "temperature_series": serving.temperature_series(history),
+        "pollutant_bars": serving.pollutant_totals(history),
+    }
+    for name, rows in datasets.items():
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return list(datasets)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -121,16 +149,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     temperature series per city and pollutant bars per city. Returns one row per dataset with
     its row and city counts, read from what was written."""
     base = out_dir or f"{_job_dir(spark, 'dashboard', data_dir, 'air_quality_stats', 'cities')}"
-    history = read_stats_history(spark, data_dir)
-    cities = read_cities(spark, data_dir)
-    datasets = {
-        "aqi_map_points": serving.aqi_map_points(history, cities),
-        "temperature_series": serving.temperature_series(history),
-        "pollutant_bars": serving.pollutant_totals(history),
-    }
     summaries = []
-    for name, df in datasets.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+    for name in store_dashboard(read_stats_history(spark, data_dir), read_cities(spark, data_dir), base):
         stored = spark.read.parquet(f"{base}/{name}")
         summaries.append(stored.agg(F.count(F.lit(1)).alias("rows"),
                                     F.count_distinct("city").alias("cities"))
@@ -139,3 +159,19 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     for s in summaries[1:]:
         out = out.unionByName(s)
     return out
+
+
+def city_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One daily history per configured city, from the statistics table and the topic together.
+
+    Misspelt city names count for the city they stand for. Names that belong to no configured city
+    are stored under `unknown_names` with their row counts.
+    """
+    base = _job_dir(spark, "city_history", data_dir, "air_quality_stats", "air_messages", "cities")
+    daily = history.daily_sums(read_stats_history(spark, data_dir),
+                               readings.flatten_readings(read_messages(spark, data_dir)))
+    matched = history.match_cities(daily, read_cities(spark, data_dir))
+    matched.write.mode("overwrite").parquet(f"{base}/daily_sums")
+    matched = spark.read.schema(matched.schema).parquet(f"{base}/daily_sums")
+    history.unknown_names(matched).write.mode("overwrite").parquet(f"{base}/unknown_names")
+    return history.city_history(matched)

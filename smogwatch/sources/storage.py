@@ -12,13 +12,13 @@ import hashlib
 import tempfile
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smogwatch.sources.tables import is_directory
 
-FORMAT_VERSION = "v2"
+FORMAT_VERSION = "v3"
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
@@ -101,34 +101,36 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
        .partitionBy(*partition_by).parquet(path))
 
 
-# --- versioned snapshot tables ------------------------------------------------------------
+# --- keyed tables ---------------------------------------------------------------------------
 #
-# Parquet has no MERGE. A keyed table is kept as numbered snapshots, partitions `version=N` of
-# one folder; a merge writes snapshot N+1 from snapshot N and the updates, and readers take the
-# newest snapshot. Writing a new folder never overwrites the input being read.
-
-def read_snapshot(spark: SparkSession, path: str,
-                  schema: T.StructType) -> tuple[DataFrame, int] | None:
-    """The newest snapshot of a versioned table and its number, or None if there is none."""
+# Parquet has no MERGE. A keyed table is split into buckets of keys, and each bucket is kept in
+# numbered versions: folders `bucket=B/version=N`. A merge writes a new version of the buckets that
+# its updates touch and leaves the others alone; readers take each bucket's newest version.
+# Writing a new folder never overwrites the input being read.
+
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a keyed table, with their bucket and version; none if it doesn't exist."""
+    full = T.StructType([*schema.fields, T.StructField("bucket", T.StringType()),
+                         T.StructField("version", T.IntegerType())])
     if not is_directory(spark, path):
-        return None
-    full = spark.read.parquet(path)
-    latest = full.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return full.where(F.col("version") == latest).select(*schema.fieldNames()), latest
+        return spark.createDataFrame([], full)
+    rows = spark.read.schema(full).parquet(path)
+    newest = rows.groupBy("bucket").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["bucket", "version"]).select(full.fieldNames())
+
 
+def merge_snapshot(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+                   bucket: Column | None = None) -> DataFrame:
+    """Upsert `updates` by `keys`: keys present are replaced, new keys inserted, others kept.
 
-def merge_snapshot(spark: SparkSession, path: str, updates: DataFrame,
-                   keys: list[str]) -> DataFrame:
-    """Upsert `updates` by `keys`: keys present are replaced, new keys inserted, others kept."""
+    bucket: text made from the keys alone; rows that are updated together should share it. Without
+    it the table is one bucket, which every merge writes anew.
+    """
     current = read_snapshot(spark, path, updates.schema)
-    if current is None:
-        merged, version = updates, 1
-    else:
-        existing, latest = current
-        kept = existing.join(updates.select(*keys), keys, "left_anti")
-        merged, version = kept.unionByName(updates), latest + 1
-    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy(
-        "version").parquet(path)
-    return spark.read.parquet(path).where(F.col("version") == version).drop("version")
+    version = (current.agg(F.max("version")).first()[0] or 0) + 1
+    updates = updates.withColumn("bucket", F.lit("all") if bucket is None else bucket)
+    kept = current.drop("version").join(updates.select("bucket").distinct(), "bucket", "left_semi").join(
+        updates.select("bucket", *keys), ["bucket", *keys], "left_anti")
+    kept.unionByName(updates).withColumn("version", F.lit(version)).hint("rebalance", "bucket").write.mode(
+        "append").partitionBy("bucket", "version").parquet(path)
+    return read_snapshot(spark, path, updates.drop("bucket").schema).drop("bucket", "version")

@@ -26,6 +26,18 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "air_messages")
 
 
+def published_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that a job published to a folder, as topic records of one partition.
+
+    Offsets follow the stored files, so they stay the same until the folder is written anew.
+    """
+    messages = spark.read.schema("key binary, value binary").parquet(folder)
+    return messages.select(
+        "key", "value", F.lit(TOPIC).alias("topic"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+
+
 def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cities")
 
