@@ -8,7 +8,7 @@ only the panes fan out to the windows that contain them. The fan-out then costs
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.functions.columns import epoch_to_timestamp, floor_to, safe_corr
@@ -96,18 +96,14 @@ def sliding_averages_by_window(readings: DataFrame, event_time: Column,
                     *[f"avg_{m}" for m in MEASURES]))
 
 
-def correlation_aggregates(over=None) -> list[Column]:
-    return [safe_corr(F.col(f"avg_{m}"), F.col("avg_temperature"), over).alias(f"temp_{m}_corr")
+def correlation_aggregates() -> list[Column]:
+    return [safe_corr(F.col(f"avg_{m}"), F.col("avg_temperature")).alias(f"temp_{m}_corr")
             for m in MEASURES if m != "temperature"]
 
 
-def threshold_aggregates(limits: tuple[tuple[str, float, str], ...] = WINDOW_LIMITS,
-                         over=None) -> list[Column]:
-    out = []
-    for m, limit, name in limits:
-        a = F.avg(F.when(F.col(f"avg_{m}") >= F.lit(float(limit)), F.col("avg_temperature")))
-        out.append((a if over is None else a.over(over)).alias(name))
-    return out
+def threshold_aggregates(limits: tuple[tuple[str, float, str], ...] = WINDOW_LIMITS) -> list[Column]:
+    return [F.avg(F.when(F.col(f"avg_{m}") >= F.lit(float(limit)), F.col("avg_temperature"))).alias(name)
+            for m, limit, name in limits]
 
 
 def temperature_correlations(windows: DataFrame) -> DataFrame:
@@ -137,15 +133,12 @@ def enrich_windows(windows: DataFrame,
                    limits: tuple[tuple[str, float, str], ...] = WINDOW_LIMITS) -> DataFrame:
     """Attach to every window its city's correlations and threshold temperatures.
 
-    The city's statistics are window aggregates over its window rows, so the windows are
-    computed once and no join reads them a second time. A city holds at most one row per hour
-    of the period covered, however many readings arrive, so the per-city partition stays small
-    at any data volume. Windows without a city are dropped.
+    A city's statistics are one row, joined back to its windows. Both sides of the join share the
+    shuffle that sums the windows, so the readings are read once. Windows without a city are dropped.
     """
-    per_city = Window.partitionBy("city")
-    return windows.where(F.col("city").isNotNull()).select(
-        *WINDOW_COLUMNS, *correlation_aggregates(per_city),
-        *threshold_aggregates(limits, per_city))
+    windows = windows.where(F.col("city").isNotNull())
+    return windows.join(city_window_summary(windows, limits), "city").select(
+        *WINDOW_COLUMNS, *CORRELATION_COLUMNS, *[name for _, _, name in limits])
 
 
 def threshold_violation_windows(windows: DataFrame,

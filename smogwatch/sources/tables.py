@@ -69,15 +69,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """A raw table read as a file stream: each new Parquet file is a new batch of records.
 
+    A trigger takes `max_files_per_trigger` files at most and leaves the rest to the next ones.
     A table is either a folder of Parquet files or a single file `<name>.parquet`; a file
     stream watches a folder, so a single file is watched through its folder and a name filter.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
     if is_directory(spark, path):
         return reader.parquet(path)
@@ -86,7 +85,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
 def kafka_source_options(bootstrap_servers: str, topic: str = TOPIC,
                          starting_offsets: str = "earliest",
-                         max_offsets_per_trigger: int | None = None,
+                         max_offsets_per_trigger: int = 50_000_000,
                          extra: dict[str, str] | None = None) -> dict[str, str]:
     """Options for `readStream.format("kafka")` subscribed to the readings topic.
 
@@ -97,9 +96,8 @@ def kafka_source_options(bootstrap_servers: str, topic: str = TOPIC,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": str(max_offsets_per_trigger),
     }
-    if max_offsets_per_trigger:
-        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     opts.update(extra or {})
     return opts
 

@@ -36,7 +36,7 @@ from smogwatch.operators.polls import (
 )
 from smogwatch.sources.storage import job_dir
 from smogwatch.sources.tables import stream_table, table_path
-from smogwatch.streaming.jobs import append_batches, run_available
+from smogwatch.streaming.jobs import Trigger, append_batches, read_batches, run_stream, with_batch_id
 
 ACCEPTED = T.StructType([
     T.StructField("poll_id", T.LongType()),
@@ -145,7 +145,7 @@ def accepted_poll_stream(responses: DataFrame, retention: int | None = None) ->
 
 
 def stream_poll_ingest(spark: SparkSession, data_dir: str,
-                       source: DataFrame | None = None) -> DataFrame:
+                       source: DataFrame | None = None, trigger: Trigger | None = None) -> DataFrame:
     """Run poll ingestion over the landing table as a stream: publish each accepted poll once
     to the topic (a Parquet folder of topic records) and keep the accepted rows."""
     base = job_dir(spark, "poll_ingest_stream", table_path(data_dir, "poll_responses"))
@@ -163,6 +163,5 @@ def stream_poll_ingest(spark: SparkSession, data_dir: str,
         finally:
             df.unpersist()
 
-    run_available(accepted.writeStream.foreachBatch(publish), f"{base}/checkpoint")
-    return spark.read.schema(T.StructType([*ACCEPTED.fields, T.StructField("batch_id", T.LongType())])).parquet(rows_path).select(
-        *ACCEPTED_COLUMNS)
+    run_stream(accepted.writeStream.foreachBatch(publish), f"{base}/checkpoint", trigger)
+    return read_batches(spark, rows_path, with_batch_id(ACCEPTED)).select(*ACCEPTED_COLUMNS)

@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import math
 from statistics import correlation
+from threading import Thread
+from time import sleep
 
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from smogwatch.model import MEASURES, TABLE_SCHEMAS
 from smogwatch.operators import analytics, history, windows
 from smogwatch.plans import jobs
 from smogwatch.sources.storage import merge_snapshot
+from smogwatch.streaming import jobs as streams
 
 START = 1_772_452_800
 READING = "partition int, offset long, city string, timestamp long, temperature double, aqi int, " + ", ".join(
@@ -91,3 +94,24 @@ def test_service_run_from_responses_to_results(spark, scratch):
     assert {r.poll_id: r.reason for r in rejects} == {3: "air_status", 4: "conflicting"}
     assert spark.read.parquet(f"{base}/air_quality_stats").count() == 2
     assert spark.read.parquet(f"{base}/dashboard/aqi_map_points").count() == 2
+
+
+def test_stream_runs_until_stopped(spark, scratch):
+    row = (None, json.dumps({"city": "X", "timestamp": START, "temperature": 1.0}).encode(), "t", 0, 0, dt.datetime(2026, 3, 2, 12), 0)
+    spark.createDataFrame([row], TABLE_SCHEMAS["air_messages"]).write.parquet(f"{scratch}/air_messages.parquet")
+    found = []
+    thread = Thread(target=lambda: found.append(streams.watermarked_window_updates(
+        spark, scratch, trigger={"processingTime": "1 second"}).count()))
+    thread.start()
+    for _ in range(120):
+        active = spark.streams.active
+        if len(active) == 2 and all(q.lastProgress for q in active):
+            break
+        sleep(0.5)
+    for query in active:
+        query.processAllAvailable()
+    assert thread.is_alive() and not found
+    for query in active:
+        query.stop()
+    thread.join(60)
+    assert found == [24]
