@@ -56,8 +56,9 @@ PATTERN = re.compile("|".join([
     r"(?P<card>(?<![\d.])(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d))",
     rf"\b(?P<title>{'|'.join(TITLES)})\.? (?P<name>{NAME}(?: {NAME})?)",
 ]))
-#: A text without any of these holds nothing to replace.
-HINT = r"@|[0-9]{3}|[0-9]\.[0-9]|AKIA|(?i:password|passwd|secret|token|api_?key)|" + "|".join(rf"{t}\.? " for t in TITLES)
+#: A text without any of these holds nothing to replace: whatever PATTERN finds has one of them.
+HINT = "|".join([
+    r"@|\p{Nd}{3}|\p{Nd}\.\p{Nd}|\+[2-9]|AKIA|(?i:password|passwd|secret|token|api_?key)", *(rf"{t}\.? " for t in TITLES)])
 
 
 def passes_luhn(digits: str) -> bool:
