@@ -1,36 +1,36 @@
 """Quality rules for texts: lengths, repetition, and distance from how a language usually looks.
 
-Each text is described by two histograms, of its characters' classes and of a language's most
-common words. The same histograms summed over all texts of a language that pass the counting
-rules are that language's reference. A text whose histograms lie far from every reference, by
-Jensen-Shannon distance, is not ordinary prose: symbol litter, shouting, lists of keywords.
+Each text is described by two histograms, of its characters' classes and of the most common words
+of all languages in the table. The same histograms summed over all texts of a language that pass
+the counting rules are that language's reference; its common words are counted over the same texts.
+A text whose histograms lie far from every reference, by Jensen-Shannon distance, is not ordinary
+prose: symbol litter, shouting, lists of keywords.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smogwatch.llm.store import stored
 from smogwatch.llm.words import SPACE, Texts, byte_hashes, mixed, slices, span_hashes
 
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
-# The most common words of each language, as lists of stop words give them.
-COMMON_WORDS = {
-    "en": "the of and to in a is that for it was on are with as by this be at from or",
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo",
-    "fr": "de la le et les des en un du une que est pour qui dans a par plus au ne se",
-}
+#: Common words that each language adds, and the texts it needs for a reference: in fewer, the words
+#: of their topics pass for common ones.
+MOST_COMMON, LEAST_TEXTS = 20, 20
 LETTERS, CAPITALS, DIGITS, BLANKS, PUNCTUATION, MARKS, OTHERS = range(7)
 #: Distances from which a text is rejected, and the words that a fair comparison needs: the
 #: histogram of a few words is rough, more so for common words than for characters.
@@ -38,7 +38,18 @@ MOST_CLASS_DISTANCE, LEAST_WORDS_FOR_CLASSES = 0.28, 30
 MOST_WORD_DISTANCE, LEAST_WORDS_FOR_COMMON = 0.30, 100
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-HISTOGRAMS = ["classes", "common_words"]
+#: What a text adds to its language's sums, split among its words or characters.
+UNIT = 1 << 30
+
+
+@dataclass
+class References:
+    """Shares of each language in `langs`, a row each; the last of common_words is for all other words."""
+
+    langs: list[str]
+    words: np.ndarray
+    classes: np.ndarray
+    common_words: np.ndarray
 
 
 @cache
@@ -54,15 +65,8 @@ def character_classes() -> np.ndarray:
     return kinds
 
 
-@cache
-def common_word_hashes() -> np.ndarray:
-    words = sorted({word for line in COMMON_WORDS.values() for word in line.split()})
-    column = Texts.of(pa.array(words))
-    return np.sort(byte_hashes(column.data, column.rows[:-1], column.rows[1:]))
-
-
 def measure(column: pa.Array) -> dict[str, np.ndarray]:
-    """The counts and histograms of each text; see `judge_quality`."""
+    """The counts and character classes of each text, and the text and hash of each word; see `judge_quality`."""
     texts, count = Texts.of(column), len(column)
     data, rows = texts.data, texts.rows
     start, end, first = texts.words()
@@ -95,14 +99,9 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
     np.subtract.at(edges, again + WINDOW_WORDS, 1)
     found["n_repeat_words"] = np.bincount(row[np.cumsum(edges)[:-1] > 0], minlength=count)
 
-    common = common_word_hashes()
     small = data.copy()
     small[(small >= 65) & (small <= 90)] += 32
-    hashes = byte_hashes(small, start, end)
-    place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-    place = np.where(common[place] == hashes, place, len(common))
-    bins = len(common) + 1
-    found["common_words"] = np.bincount(row * bins + place, minlength=count * bins).reshape(count, bins)
+    found["word_row"], found["word_hash"] = row, byte_hashes(small, start, end).view(np.int64)
     return found
 
 
@@ -112,66 +111,106 @@ def base_failed(found: dict[str, np.ndarray]) -> np.ndarray:
     return (words < LEAST_WORDS) | (100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * words)
 
 
-def references(documents: DataFrame) -> dict[str, np.ndarray]:
-    """For each histogram, a row of shares for each language in COMMON_WORDS that texts have.
+def references(documents: DataFrame) -> References:
+    """What the texts of each language look like that pass the counting rules.
 
-    Sums over all texts that pass the counting rules; each counts alike, so a few long ones can't
-    shape a reference. Tasks add up their own texts first, so a few rows for each task are shuffled
-    and one for each language returns.
+    Each text counts alike, so a few long ones can't shape a reference. Tasks add up their own
+    texts first, and only the sums of common words return.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[str, str], np.ndarray] = {}
         for batch in batches:
             for part in slices(batch, "text"):
                 found = measure(part.column("text"))
-                good = ~base_failed(found)
-                langs = np.array(part.column("lang").to_pylist(), object)
-                for lang in COMMON_WORDS:
-                    rows = good & (langs == lang)
-                    for name in HISTOGRAMS if rows.any() else ():
-                        sums[lang, name] = sums.get((lang, name), 0) + shares(found[name][rows]).sum(axis=0)
-        rows = [(lang, name, i, float(n)) for (lang, name), counts in sums.items() for i, n in enumerate(counts)]
-        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
-            (pa.string(), pa.string(), pa.int64(), pa.float64()))], ["lang", "name", "bin", "n"])
-
-    sums = documents.select("text", "lang").mapInArrow(run, "lang string, name string, bin long, n double").groupBy(
-        "lang", "name", "bin").agg(F.sum("n").alias("n")).toPandas()
-    return {name: sums[sums.name == name].pivot(index="lang", columns="bin", values="n").to_numpy(float)
-            for name in HISTOGRAMS}
+                lang, names = pd.factorize(np.array(part.column("lang").to_pylist(), object))
+                good = ~base_failed(found) & (lang >= 0)
+                row = found["word_row"]
+                used = good[row]
+                row = row[used]
+                words = pd.DataFrame({"lang": lang[row], "bin": found["word_hash"][used], "n": (
+                    UNIT // np.maximum(found["n_words"], 1))[row]}).groupby(["lang", "bin"], sort=False).n.sum().reset_index()
+                classes = np.rint(shares(found["classes"][good]) * UNIT).astype(np.int64)
+                kinds = classes.shape[1]
+                sums = [("word", words.lang, words.bin, words.n),
+                        ("class", np.repeat(lang[good], kinds), np.tile(np.arange(kinds), len(classes)), classes.ravel()),
+                        ("texts", lang[good], np.zeros(len(classes), np.int64), np.ones(len(classes), np.int64))]
+                for name, langs, bins, n in sums:
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(names, pa.string()).take(pa.array(np.asarray(langs))), pa.array([name] * len(n), pa.string()),
+                        pa.array(np.asarray(bins)), pa.array(np.asarray(n))], ["lang", "name", "bin", "n"])
+
+    sums = stored(documents.select("text", "lang").mapInArrow(run, "lang string, name string, bin long, n long").groupBy(
+        "lang", "name", "bin").agg(F.sum("n").alias("n")), "reference-sums")
+    langs = sorted(r.lang for r in sums.where(f"name = 'texts' AND n >= {LEAST_TEXTS}").select("lang").collect())
+    sums = sums.where(F.col("lang").isin(langs))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "bin")
+    common = sums.where("name = 'word'").withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= MOST_COMMON).select("bin").distinct()
+    words = np.sort(np.array([r.bin for r in common.collect()], np.int64))
+
+    def table(name: str, bins: np.ndarray) -> np.ndarray:
+        chosen = sums.where(F.col("name") == name).join(F.broadcast(common), "bin") if name == "word" else sums.where(
+            F.col("name") == name)
+        rows = chosen.select("lang", "bin", "n").toPandas()
+        out = np.zeros((len(langs), len(bins)))
+        out[pd.Index(langs, dtype=object).get_indexer(rows.lang), np.searchsorted(bins, rows.bin)] = rows.n
+        return out
+
+    texts = table("texts", np.zeros(1, np.int64)) * UNIT
+    shared = table("word", words) / texts
+    return References(langs, words, shares(table("class", np.arange(7))),
+                      np.hstack([shared, 1 - shared.sum(axis=1, keepdims=True)]))
 
 
 def shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
-def divergence(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """The least Jensen-Shannon distance (0 to 1) of each histogram to any row of `reference`.
+def divergence(row: np.ndarray, bins: np.ndarray, share: np.ndarray, count: int, reference: np.ndarray) -> np.ndarray:
+    """The least Jensen-Shannon distance (0 to 1) of each of `count` histograms to any row of `reference`.
 
-    Without a reference nothing is far.
+    Histograms are given by their shares above zero. A bin that a histogram lacks adds half the
+    reference's share, so work follows the bins in use, not all. Without a reference nothing is far.
     """
-    def entropy(p: np.ndarray) -> np.ndarray:
-        return -(p * np.log2(np.where(p > 0, p, 1))).sum(axis=-1)
-
-    p = shares(counts)
-    least = np.full(len(counts), 1.0 if len(reference) else 0.0)
-    for row in reference:
-        q = row / max(row.sum(), 1)
-        apart = entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2
+    def part(p: np.ndarray) -> np.ndarray:
+        return p * np.log2(np.where(p > 0, p, 1))
+
+    least = np.full(count, 1.0 if len(reference) else 0.0)
+    own = part(share)
+    for line in reference:
+        q = line[bins]
+        apart = (own + part(q) - q) / 2 - part((share + q) / 2)
+        apart = line.sum() / 2 + np.bincount(row, apart, minlength=count)
         least = np.minimum(least, np.sqrt(np.clip(apart, 0, 1)))
     return least
 
 
+def distances(found: dict[str, np.ndarray], known: References) -> tuple[np.ndarray, np.ndarray]:
+    """How far each text is from the nearest reference, by character classes and by common words."""
+    count = len(found["n_words"])
+    classes = shares(found["classes"])
+    row, kind = np.nonzero(classes)
+    by_class = divergence(row, kind, classes[row, kind], count, known.classes)
+    size = len(known.words)
+    place = np.searchsorted(known.words, found["word_hash"])
+    place[place == size] = 0
+    common = known.words[place] == found["word_hash"] if size else np.zeros(len(place), bool)
+    keys, n = np.unique(found["word_row"] * (size + 1) + np.where(common, place, size), return_counts=True)
+    row, place = np.divmod(keys, size + 1)
+    return by_class, divergence(row, place, n / found["n_words"][row], count, known.common_words)
+
+
 def judge_quality(documents: DataFrame) -> DataFrame:
     """Measure every text and say which to keep.
 
     documents: text, lang and any other columns that aren't called like those added: n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, class_distance, word_distance, base_failed
     and kept. All rows return. A null or empty text has no words and fails. Texts too short to
-    compare are judged by the counting rules alone; so are all where no text has a known language.
-    The language of a text only serves the references: any language's prose is accepted, whatever
-    `lang` says.
+    compare are judged by the counting rules alone; so are those without `lang`, or in a language
+    with fewer than LEAST_TEXTS texts that pass these rules. All others are compared with every
+    language, so prose is accepted where `lang` names another language of the table.
     """
     known = references(documents)
+    langs = pa.array(known.langs, pa.string())
     names = documents.columns
     schema = T.StructType([
         *documents.schema, *(T.StructField(n, T.LongType()) for n in COUNTS),
@@ -183,9 +222,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 found = measure(part.column("text"))
                 words, failed = found["n_words"], base_failed(found)
-                classes, common = (divergence(found[n], known[n]) for n in HISTOGRAMS)
+                classes, common = distances(found, known)
                 odd = (classes > MOST_CLASS_DISTANCE) & (words >= LEAST_WORDS_FOR_CLASSES)
                 odd |= (common > MOST_WORD_DISTANCE) & (words >= LEAST_WORDS_FOR_COMMON)
+                odd &= pc.is_in(part.column("lang"), langs).to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in names), *(pa.array(found[n].astype(np.int64)) for n in COUNTS),
                      pa.array(classes), pa.array(common), pa.array(failed), pa.array(~failed & ~odd)], schema.names)
