@@ -5,6 +5,8 @@ round a vector's list is joined with the lists that hold it, and all vectors tha
 compared: a neighbour's neighbour is likely a neighbour. Each keeps the best it has met. Queries
 then walk the graph greedily: from their best candidates to those candidates' neighbours.
 
+The graph holds each different vector once, with the least ids of its rows, however many copies it has.
+
 Near always means a large inner product, so long vectors are in many lists and connect the others.
 Comparisons use vectors rounded to a byte for each component; only final scores use the originals.
 """
@@ -32,15 +34,19 @@ WALKS = 2
 LINKS = "node long, neighbour long, score float"
 
 
-def indexed_vectors(vectors: DataFrame) -> DataFrame:
-    """Usable vectors with their byte code and their place along each random direction.
+def usable_rows(vectors: DataFrame) -> DataFrame:
+    """Rows that take part, with `node`, which is the same for equal vectors."""
+    return vectors.select("vec_id", "embedding").where(
+        "vec_id IS NOT NULL AND size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) "
+        "AND abs(x) < float('inf')) AND exists(embedding, x -> x <> 0)").withColumn("node", F.xxhash64("embedding"))
+
 
-    Rows that are equal in vec_id and embedding count once. `node` tells apart rows that share an
-    id but not their vector.
+def indexed_vectors(vectors: DataFrame, most: int) -> DataFrame:
+    """Different vectors with their byte code and their place along each random direction.
+
+    `ids` are the least ids of a vector's rows, `most` at best.
     """
-    usable = vectors.select("vec_id", "embedding").where(
-        "vec_id IS NOT NULL AND size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) "
-        "AND abs(x) < float('inf')) AND exists(embedding, x -> x <> 0)").distinct()
+    usable = usable_rows(vectors)
     dimensions = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
     directions = np.random.default_rng(5).normal(size=(dimensions, DIRECTIONS))
 
@@ -53,13 +59,16 @@ def indexed_vectors(vectors: DataFrame) -> DataFrame:
             scales = np.abs(full).max(axis=1) / 127
             places = full @ directions
             yield pa.RecordBatch.from_arrays([
-                batch.column("node"), batch.column("vec_id"), batch.column("embedding"),
+                batch.column("node"), batch.column("ids"), batch.column("embedding"),
                 pa.array([np.float32(s).tobytes() + c.tobytes() for s, c in zip(scales, codes)], pa.binary()),
                 *(pa.array(places[:, d]) for d in range(DIRECTIONS))],
-                ["node", "vec_id", "embedding", "code", *(f"place{d}" for d in range(DIRECTIONS))])
+                ["node", "ids", "embedding", "code", *(f"place{d}" for d in range(DIRECTIONS))])
 
-    return stored(usable.withColumn("node", F.xxhash64("vec_id", "embedding")).mapInArrow(
-        run, "node long, vec_id long, embedding array<float>, code binary, "
+    least = Window.partitionBy("node").orderBy("vec_id")
+    different = usable.distinct().withColumn("place", F.row_number().over(least)).where(F.col("place") <= most).groupBy(
+        "node").agg(F.collect_list("vec_id").alias("ids"), F.first("embedding").alias("embedding"))
+    return stored(different.select("node", "ids", "embedding").mapInArrow(
+        run, "node long, ids array<long>, embedding array<float>, code binary, "
         + ", ".join(f"place{d} double" for d in range(DIRECTIONS))), "vectors")
 
 
@@ -187,22 +196,27 @@ def nearest(vectors: DataFrame, every: int, count: int = NEAREST) -> DataFrame:
     fewer candidates than `count`, all that are found return. Rows that repeat an id with another
     vector are vectors of their own, but never neighbours of each other.
     """
-    points = indexed_vectors(vectors)
+    points = indexed_vectors(vectors, count + 1)  # one of them may be the query itself
     graph = neighbour_graph(points)
-    queries = points.where(F.col("vec_id") % every == 0).select("node")
-    reached = stored(graph.join(queries, "node", "left_semi"), "reached")
+    queries = stored(usable_rows(vectors.where(F.col("vec_id") % every == 0)).select(
+        "node", F.col("vec_id").alias("query_id")).distinct(), "queries")
+    asked = queries.select("node").distinct()
+    reached = stored(graph.join(asked, "node", "left_semi"), "reached")
     for _ in range(WALKS):
         frontier = nearest_links(reached, FRONTIER).select("node", F.col("neighbour").alias("via"))
         beyond = frontier.join(graph.select(F.col("node").alias("via"), "neighbour"), "via").where(
             "node <> neighbour").select("node", "neighbour").distinct().join(reached, ["node", "neighbour"], "left_anti")
         reached = stored(nearest_links(reached.unionAll(scored(beyond, points)), LIST), "reached")
-    final = reached.join(points.select("node", F.col("vec_id").alias("query_id"), F.col("embedding").alias("a")), "node").join(
-        points.select(F.col("node").alias("neighbour"), "vec_id", F.col("embedding").alias("b")), "neighbour").where(
-        "query_id <> vec_id").select("node", "query_id", "vec_id", F.aggregate(F.zip_with(
+    pairs = reached.select("node", "neighbour").unionAll(asked.select("node", F.col("node").alias("neighbour")))
+    rows = pairs.join(points.select("node", F.col("embedding").alias("a")), "node").join(
+        points.select(F.col("node").alias("neighbour"), "ids", F.col("embedding").alias("b")), "neighbour").select(
+        "node", F.explode("ids").alias("vec_id"), F.aggregate(F.zip_with(
             "a", "b", lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda total, x: total + x).alias("score"))
-    order = Window.partitionBy("node").orderBy(F.desc("score"), "vec_id")
-    return final.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select(
-        "query_id", "rank", "vec_id", "score")
+    ranked = rows.groupBy("node").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("score")).alias("order"), "vec_id", "score"))).alias("ranked"))
+    return queries.join(ranked, "node").select("query_id", F.posexplode(F.slice(F.filter(
+        "ranked", lambda x: x["vec_id"] != F.col("query_id")), 1, count)).alias("place", "found")).select(
+        "query_id", (F.col("place") + 1).alias("rank"), "found.vec_id", "found.score")
 
 
 def nearest_of_twentieth(vectors: DataFrame) -> DataFrame:

@@ -131,6 +131,16 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(frame.where("false"), 20).count() == 0
 
 
+def test_nearest_of_many_copies_have_the_least_ids(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(600, 16)).astype(np.float32)
+    vectors[200:500] = 3 * vectors[200]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(frame, 20).orderBy("query_id", "rank").toPandas().groupby("query_id").vec_id.apply(list)
+    for query in range(200, 500, 20):
+        assert found[query] == [i for i in range(200, 222) if i != query][:20]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
