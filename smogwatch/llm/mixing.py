@@ -1,13 +1,16 @@
 """Mix documents of several sources to target weights, in blocks of equal numbers of words.
 
-Documents are dealt to shards of bounded size by a seeded hash. In each shard, blocks go to the
-sources one after another, always to the source with the highest quotient of its target and the
-next odd number (Sainte-Lague). That gives whole numbers of blocks whose shares follow the targets
-without favouring large or small sources. A source's documents of a shard, in seeded order, form a
-ring of blocks, and its quota is read off that ring, twice round at most.
-
-Only grouped sums and windows bounded by a shard are used, so a source of any size is spread over
-as many tasks as it has shards.
+Blocks go to the sources one after another, always to the source with the highest quotient of its
+target and the next odd number (Sainte-Lague). That gives whole numbers of blocks whose shares
+follow the targets without favouring large or small sources.
+
+Documents are dealt to shards of bounded size by a seeded hash. The words of a source's blocks are
+split among its shards by size, with each shard's rounding made up for in the next, so they add up
+to the source's quota. A source's documents of a shard, in seeded order, form a ring, and the
+shard's quota is read off that ring, twice round at most.
+
+Windows over documents are bounded by a shard, so a source of any size is spread over as many tasks
+as it has shards; those over a whole source see one row for each shard.
 """
 
 from __future__ import annotations
@@ -98,17 +101,21 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     shards = max(1, -(-total // SHARD_WORDS))
     rank = F.xxhash64(F.lit(seed), "doc_id", "size")
     placed = documents.withColumns({"rank": rank, "shard": F.pmod(F.xxhash64(rank), F.lit(shards))})
-    parts = placed.groupBy("shard", "source").agg(F.sum("size").alias("part_size"))
-    goals = source_targets(documents, weights, share)
-    parts = parts.alias("p").join(goals.alias("g"), F.col("p.source").eqNullSafe(F.col("g.source"))).select(
+    goals = stored(source_targets(documents, weights, share), "mix-targets")
+    quotas = block_quotas(goals.select(F.lit(0).alias("shard"), "source", "target"))
+    goals = goals.alias("g").join(quotas.alias("q"), F.col("g.source").eqNullSafe(F.col("q.source")), "left").select(
+        "g.source", "source_size", "target", F.least(F.coalesce("blocks", F.lit(0)) * BLOCK_WORDS, F.col(
+            "source_size") * MOST_REPEATS).alias("source_quota"))
+    parts = placed.groupBy("shard", "source").agg(F.sum("size").alias("part_size")).withColumn(
+        "through", F.sum("part_size").over(Window.partitionBy("source").orderBy("shard")))
+
+    def quota_of(words: str) -> Column:
+        """The part of the source's quota that falls to its first `words` words; decimals hold the product."""
+        return F.expr(f"cast(source_quota AS decimal(19, 0)) * cast({words} AS decimal(18, 0)) div greatest(source_size, 1)")
+
+    parts = stored(parts.alias("p").join(goals.alias("g"), F.col("p.source").eqNullSafe(F.col("g.source"))).select(
         "shard", "p.source", "part_size", "source_size", F.col("target").alias("source_target"),
-        F.coalesce(F.try_divide(F.col("target") * F.col("part_size"), "source_size"), F.lit(0.0)).alias("target"))
-    parts = stored(parts, "mix-targets")
-    quotas = block_quotas(parts).alias("q")
-    parts = parts.alias("p").join(quotas, (F.col("p.shard") == F.col("q.shard")) & F.col("p.source").eqNullSafe(
-        F.col("q.source")), "left").select(
-        "p.shard", "p.source", "part_size", "source_size", "source_target", F.least(
-            F.coalesce("blocks", F.lit(0)) * BLOCK_WORDS, F.col("part_size") * MOST_REPEATS).alias("quota"))
+        (quota_of("through") - quota_of("(through - part_size)")).alias("quota")), "mix-quotas")
     ring = Window.partitionBy("d.shard", "d.source").orderBy("rank", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("size").over(ring), F.lit(0))

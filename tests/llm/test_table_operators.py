@@ -50,6 +50,15 @@ def test_mix_reaches_targets(spark):
     assert [r.taken for r in mixing.mix_documents(frame.where("text IS NULL")).collect()] == [0]
 
 
+def test_mix_takes_small_sources_spread_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 256)
+    rows = [(i, "large", 200) for i in range(100)] + [(1000 + i, "small", 3) for i in range(30)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    assert all(0 <= r.taken <= 2 * r.size for r in found)
+    for source, target in (("large", 1.5 * 20090 - 180), ("small", 180)):
+        assert abs(sum(r.taken for r in found if r.source == source) - target) <= mixing.BLOCK_WORDS
+
+
 def test_block_quotas_follow_highest_quotients(spark):
     shards = [[50.0, 30.0, 20.5, 0.0, 7.1], [float(i * i + 3) * 40 for i in range(40)], [1.0] * 9]
     rows = [(s, f"{i:02}", t) for s, targets in enumerate(shards) for i, t in enumerate(targets)]
