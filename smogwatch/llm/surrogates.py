@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -46,19 +47,36 @@ ENDINGS = {
 
 NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: Phone numbers without a country's code. Ten bare digits without a leading 0 could be any number and don't count.
+NATIONAL = "|".join([
+    r"(?:1[ .-])?[2-9]\d\d[ .-]\d{3}[ .-]\d{4}",
+    r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,9})",
+    r"(?:\(0\d{2,4}\) ?|0[1-9]\d{1,3}[ /-])(?:\d{6,8}|\d{2,5}(?:[ -]\d{2,5}){1,3})",
+    r"8[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]\d\d[ -]\d\d",
+    r"[679]\d\d(?: \d\d){3}", r"(?<!\d[ .,])[679]\d\d \d{3} \d{3}(?![ .,]\d)",
+])
+HEX = "[0-9A-Fa-f]{1,4}"
+IP6 = "|".join([
+    rf"(?:{HEX}:){{6}}(?:{HEX}:{HEX}|(?:{OCTET}\.){{3}}{OCTET})",
+    rf"(?:{HEX}(?::{HEX}){{0,6}})?::(?:(?:{HEX}:){{0,5}}(?:{OCTET}\.){{3}}{OCTET}|{HEX}(?::{HEX}){{0,6}})",
+    rf"{HEX}(?::{HEX}){{1,6}}::",
+])
 PATTERN = re.compile("|".join([
     r"(?P<email>[A-Za-z0-9][\w.%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})",
     r"(?P<key>\bAKIA[0-9A-Z]{16}\b)",
-    r"(?:(?i:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?)(?P<secret>[^\s\"'#*$%&]{8,})",
+    r"(?i:password|passwd|secret|token|api_?key)[\"']?\s*[=:]\s*(?P<quote>[\"'])?"
+    r"(?P<secret>(?(quote)(?:(?!(?P=quote))[^\r\n]){8,}(?=(?P=quote))|\S{8,}))",
     r"(?P<phone>(?<![\w+])(?:(?:\+1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}"
-    r"|\+[2-9]\d{0,2}[ -]?(?:\(\d{1,4}\)|\d{1,4})(?:[ -]?\d{2,4}){2,4})(?!\d))",
+    r"|\+[2-9]\d{0,2}[ -]?(?:\(\d{1,4}\)|\d{1,4})(?:[ -]?\d{2,4}){2,4}"
+    rf"|{NATIONAL})(?!\d))",
+    rf"(?P<ip6>(?<![\w:])(?=[A-Fa-f:]*\d)(?:{IP6})(?![\w:]))",
     rf"(?P<ip>(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d))",
     r"(?P<card>(?<![\d.])(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d))",
     rf"\b(?P<title>{'|'.join(TITLES)})\.? (?P<name>{NAME}(?: {NAME})?)",
 ]))
 #: A text without any of these holds nothing to replace: whatever PATTERN finds has one of them.
 HINT = "|".join([
-    r"@|\p{Nd}{3}|\p{Nd}\.\p{Nd}|\+[2-9]|AKIA|(?i:password|passwd|secret|token|api_?key)", *(rf"{t}\.? " for t in TITLES)])
+    r"@|\p{Nd}{3}|\p{Nd}\.\p{Nd}|\+[2-9]|\p{Nd}[ -]\p{Nd}{2}[ -]|:[0-9A-Fa-f]{0,4}:|AKIA|(?i:password|passwd|secret|token|api_?key)", *(rf"{t}\.? " for t in TITLES)])
 
 
 def passes_luhn(digits: str) -> bool:
@@ -66,6 +84,14 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def same_address(value: str) -> str:
+    """One notation for all of an IPv6 address."""
+    try:
+        return str(IPv6Address(value))
+    except ValueError:  # one group too many
+        return value.lower()
+
+
 def script_of(word: str) -> str:
     return "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "latin"
 
@@ -92,6 +118,14 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
             value = re.sub(r"\D", "", value)
             if kind == "card" and not passes_luhn(value):
                 continue
+        if kind == "secret":  # marks around it belong to the sentence
+            value = value.strip("\"'.,;)]}>")
+            start = text.index(value, m.start(kind))
+            if value:
+                found.append((start, start + len(value), kind, value))
+            continue
+        if kind == "ip6":
+            value = same_address(value)
         found.append((*m.span(kind), kind, value.lower() if kind == "email" else value))
     if names:
         taken = {start for start, *_ in found}
@@ -137,6 +171,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         name, _, domain = value.partition("@")
         host = Draw(key, "domain", domain)
         return f"{draw.alike(name + more)}@{host.alike('xxxxxx')}.example.org"
+    if kind == "phone" and value[0] == "0":  # no area code begins with a second 0
+        return "00" + draw.alike(value[2:])
     if kind == "phone":  # area codes never begin with 0 or 1
         return value[:-10] + draw.pick("01") + draw.alike(value[-10:][1:])
     if kind == "card":
@@ -144,6 +180,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return next(body + d for d in "0123456789" if passes_luhn(body + d))
     if kind == "ip":  # addresses from 240 on are reserved
         return ".".join(str(n) for n in (240 + draw.below(15), *(draw.below(256) for _ in range(3))))
+    if kind == "ip6":  # a range for examples
+        return "2001:db8:" + ":".join(f"{1 + draw.below(65535):x}" for _ in range(6))
     if kind == "key":
         return value[:4] + draw.alike(value[4:])
     if kind == "secret":
@@ -162,7 +200,7 @@ def in_notation(kind: str, original: str, value: str) -> str:
         return "".join(next(digits) if c.isdigit() else c for c in original)
     if kind in ("m", "f", "family"):
         return value.upper() if original.isupper() else value.capitalize()
-    return value.upper() if kind == "email" and original.isupper() else value
+    return value.upper() if kind in ("email", "ip6") and original.isupper() else value
 
 
 def replaced(text: str, key: bytes, attempts: dict[str, int]) -> tuple[str, int]:
