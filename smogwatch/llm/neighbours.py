@@ -2,8 +2,9 @@
 
 Every vector starts with a list of near ones from its surroundings along random directions. In each
 round a vector's list is joined with the lists that hold it, and all vectors that meet there are
-compared: a neighbour's neighbour is likely a neighbour. Each keeps the best it has met. Queries
-then walk the graph greedily: from their best candidates to those candidates' neighbours.
+compared: a neighbour's neighbour is likely a neighbour. Each keeps the best it has met, until few
+lists still change. Queries then walk the graph greedily: from their best candidates to those
+candidates' neighbours, until the best stay the same.
 
 The graph holds each different vector once, with the least ids of its rows, however many copies it has.
 
@@ -17,20 +18,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogwatch.llm.store import stored
 
 NEAREST = 20
 LIST = 48
-ROUNDS = 5
+#: Rounds end when at most this share of all links is new.
+FEW_NEW = 0.01
 DIRECTIONS = 2
 BLOCK = 256
 MEETING = 128
 BEST_MET = 10
-FRONTIER = 8
-WALKS = 2
 LINKS = "node long, neighbour long, score float"
 
 
@@ -97,13 +97,20 @@ def links(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
         [pa.array(node), pa.array(neighbour), pa.array(score.astype(np.float32))], ["node", "neighbour", "score"])
 
 
-def nearest_links(found: DataFrame, most: int) -> DataFrame:
-    """The best links of each node, each neighbour once."""
+def nearest_links(found: DataFrame, most: int, *more: Column) -> DataFrame:
+    """The best links of each node, each neighbour once; `more` are further aggregates of equal links."""
     best = Window.partitionBy("node").orderBy(F.desc("score"), "neighbour")
-    return found.groupBy("node", "neighbour").agg(F.max("score").alias("score")).withColumn(
+    return found.groupBy("node", "neighbour").agg(F.max("score").alias("score"), *more).withColumn(
         "place", F.row_number().over(best)).where(F.col("place") <= most).drop("place")
 
 
+def merged_links(known: DataFrame, found: DataFrame) -> DataFrame:
+    """The best links of both, LIST for each node; `fresh` is 1 for those that weren't known."""
+    every = known.select("node", "neighbour", "score", F.lit(0).alias("fresh")).unionAll(
+        found.select("node", "neighbour", "score", F.lit(1).alias("fresh")))
+    return nearest_links(every, LIST, F.min("fresh").alias("fresh"))
+
+
 def first_links(points: DataFrame) -> DataFrame:
     """Compare vectors that lie side by side along each random direction."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,12 +172,18 @@ def met_links(points: DataFrame, graph: DataFrame, turn: int) -> DataFrame:
     return meeting.repartition("centre", "group").sortWithinPartitions("centre", "group").mapInArrow(run, LINKS)
 
 
-def neighbour_graph(points: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(node, neighbour, score): near vectors of every vector, LIST of them at most."""
-    graph = first_links(points)
-    for turn in range(rounds):
-        graph = stored(nearest_links(graph.unionAll(met_links(points, graph, turn)), LIST), "links")
-    return graph
+def neighbour_graph(points: DataFrame) -> DataFrame:
+    """(node, neighbour, score): near vectors of every vector, LIST of them at most.
+
+    Lists only ever improve, so the rounds come to an end.
+    """
+    graph, turn = first_links(points), 0
+    while True:
+        graph = stored(merged_links(graph, met_links(points, graph, turn)), "links")
+        new, every = graph.agg(F.sum("fresh"), F.count("*")).first()
+        graph, turn = graph.drop("fresh"), turn + 1
+        if (new or 0) <= FEW_NEW * every:
+            return graph
 
 
 def scored(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -186,6 +199,23 @@ def scored(pairs: DataFrame, points: DataFrame) -> DataFrame:
         "node", "neighbour", "a", "b").mapInArrow(run, LINKS)
 
 
+def walked(reached: DataFrame, graph: DataFrame, points: DataFrame, count: int) -> DataFrame:
+    """Links of queries after walking the graph from `reached` until no query's best `count` change.
+
+    Each link that comes among the best is followed once.
+    """
+    reached = reached.withColumn("fresh", F.lit(1))
+    best = Window.partitionBy("node").orderBy(F.desc("score"), "neighbour")
+    while True:
+        frontier = stored(reached.withColumn("place", F.row_number().over(best)).where(
+            (F.col("place") <= count) & (F.col("fresh") == 1)).select("node", F.col("neighbour").alias("via")), "frontier")
+        if frontier.isEmpty():
+            return reached.drop("fresh")
+        beyond = frontier.join(graph.select(F.col("node").alias("via"), "neighbour"), "via").where(
+            "node <> neighbour").select("node", "neighbour").distinct().join(reached, ["node", "neighbour"], "left_anti")
+        reached = stored(merged_links(reached, scored(beyond, points)), "reached")
+
+
 def nearest(vectors: DataFrame, every: int, count: int = NEAREST) -> DataFrame:
     """The `count` nearest vectors of each query: query_id, rank (from 1), vec_id and score.
 
@@ -201,12 +231,7 @@ def nearest(vectors: DataFrame, every: int, count: int = NEAREST) -> DataFrame:
     queries = stored(usable_rows(vectors.where(F.col("vec_id") % every == 0)).select(
         "node", F.col("vec_id").alias("query_id")).distinct(), "queries")
     asked = queries.select("node").distinct()
-    reached = stored(graph.join(asked, "node", "left_semi"), "reached")
-    for _ in range(WALKS):
-        frontier = nearest_links(reached, FRONTIER).select("node", F.col("neighbour").alias("via"))
-        beyond = frontier.join(graph.select(F.col("node").alias("via"), "neighbour"), "via").where(
-            "node <> neighbour").select("node", "neighbour").distinct().join(reached, ["node", "neighbour"], "left_anti")
-        reached = stored(nearest_links(reached.unionAll(scored(beyond, points)), LIST), "reached")
+    reached = walked(stored(graph.join(asked, "node", "left_semi"), "reached"), graph, points, count)
     pairs = reached.select("node", "neighbour").unionAll(asked.select("node", F.col("node").alias("neighbour")))
     rows = pairs.join(points.select("node", F.col("embedding").alias("a")), "node").join(
         points.select(F.col("node").alias("neighbour"), "ids", F.col("embedding").alias("b")), "neighbour").select(

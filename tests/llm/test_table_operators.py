@@ -150,6 +150,15 @@ def test_nearest_of_many_copies_have_the_least_ids(spark):
         assert found[query] == [i for i in range(200, 222) if i != query][:20]
 
 
+def test_walks_go_on_while_they_find_nearer_vectors(spark):
+    points = neighbours.indexed_vectors(spark.createDataFrame(
+        [(i, [float(i + 1), 1.0]) for i in range(9)], "vec_id long, embedding array<float>"), 1)
+    node = {r.ids[0]: r.node for r in points.collect()}
+    chain = spark.createDataFrame([(node[i], node[i + 1], float(i)) for i in range(8)], neighbours.LINKS)
+    found = neighbours.walked(chain.where(F.col("node") == node[0]), chain, points, 1)
+    assert node[8] in {r.neighbour for r in found.collect()}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
