@@ -6,7 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogwatch.llm import bpe, idfile, langid, mixing, neighbours, quality, simhash, surrogates, urlfilter, warc
+from smogwatch.llm import (
+    bpe,
+    centroids,
+    idfile,
+    langid,
+    mixing,
+    neighbours,
+    quality,
+    simhash,
+    surrogates,
+    tokencounts,
+    urlfilter,
+    warc,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +68,12 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """cache: a folder whose counts this run reads and adds to; without one it starts afresh."""
+    return tokencounts.count_tokens(table(spark, data_dir, "documents"), word_tokenizer(), cache)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return centroids.cluster_vectors(table(spark, data_dir, "embeddings"))
