@@ -1,6 +1,6 @@
 """Column expressions: JSON codec, safe statistics, time arithmetic."""
 
-from smogwatch.functions.codec import decode_message, encode_message, message_struct
+from smogwatch.functions.codec import encode_message, json_object, message_struct
 from smogwatch.functions.columns import (
     epoch_day,
     epoch_to_timestamp,
@@ -15,7 +15,7 @@ from smogwatch.functions.columns import (
 )
 
 __all__ = [
-    "decode_message", "encode_message", "message_struct", "epoch_day", "epoch_to_timestamp",
+    "encode_message", "json_object", "message_struct", "epoch_day", "epoch_to_timestamp",
     "hour_start", "largest_named", "main_pollutant_of", "nan_to_null", "safe_corr",
     "timestamp_day", "trunc_toward_zero", "utf8_text",
 ]

@@ -1,66 +1,51 @@
 """JSON codec for topic messages, as column expressions.
 
 Decoding parses each payload once with `from_json` against a declared schema (never an inferred
-one). The parse is permissive: a field of the wrong JSON type becomes NULL and the rest of the
-record is kept, while text that is not a JSON object is reported as unparseable. The parser stops
-after the first value, so what may follow it has a check of its own.
+one). A field of the wrong JSON type becomes NULL and the rest of the object is kept, while a text
+that isn't exactly one JSON object gives no object at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from smogwatch.functions.columns import col_of, finite_or_null
-from smogwatch.model import CORRUPT_FIELD, MESSAGE_DECODE, POLLUTANTS
+from smogwatch.functions.columns import finite_or_null
+from smogwatch.model import POLLUTANTS
 
-STRICT_OPTIONS = {"allowSingleQuotes": "false"}
-DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT_OPTIONS}
-#: A closing brace, or a string and a comma, before something that can't follow within an object.
-#: Arrays and long strings may hold these too.
-UNUSUAL = r'\}\s*(?:[^\s,}\]]|,\s*[^"\s])|"\s*,\s*[{\[]'
+STRICT_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 ENCODE_OPTIONS = {"ignoreNullFields": "false"}
-GENERIC_OBJECT = "map<string,string>"
+SEAL = "_seal"
 
 
-def decode_message(value: str | Column) -> Column:
-    """Parse a binary or string payload into the message struct (city as a VARIANT)."""
-    return F.from_json(col_of(value).cast("string"), MESSAGE_DECODE, DECODE_OPTIONS)
+def sealed_array(text: Column, schema: T.StructType) -> Column:
+    """A text parsed as the first element of an array whose second holds the text's hash.
 
-
-def ends_with_object(text: Column) -> Column:
-    """Whether nothing follows the object that a JSON text begins with.
-
-    Most texts show it by ending in a brace, having as many opening as closing ones and nothing
-    unusual between. Others are parsed as the only element of an array and as the only member of
-    an object; no rest of a text passes both.
+    The parser stops after the first value of its input and ignores the rest. Within an array it has
+    to read on: two elements, the second with the right hash, mean that the text was one value.
     """
-    def count(brace: str) -> Column:
-        return F.length(text) - F.length(F.replace(text, F.lit(brace), F.lit("")))
+    element = T.StructType([*schema.fields, T.StructField(SEAL, T.LongType())])
+    return F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]")),
+        T.ArrayType(element), STRICT_OPTIONS)
 
-    alone = F.coalesce(
-        (F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{GENERIC_OBJECT}>", STRICT_OPTIONS)) == 1)
-        & (F.size(F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), GENERIC_OBJECT, STRICT_OPTIONS)) == 1),
-        F.lit(False))
-    return text.rlike(r"\}\s*$") & F.when(
-        (count("{") == count("}")) & ~text.rlike(UNUSUAL), F.lit(True)).otherwise(alone)
 
+def opened(parsed: Column, text: Column) -> Column:
+    """The object of a sealed array, or NULL if its text wasn't exactly one JSON object."""
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[SEAL] == F.xxhash64(text)), F.get(parsed, F.lit(0)))
 
-def strict_body(body: Column) -> Column:
-    """A response body, or NULL if something follows its JSON object."""
-    return F.when(ends_with_object(body), body)
 
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """The JSON object that a text holds; NULL for any other text."""
+    return opened(sealed_array(text, schema), text)
 
-def is_json_object(text: Column, doc: Column) -> Column:
-    """Whether the decoded text was a JSON object.
 
-    The corrupt-record field is filled both for text that is not a JSON object and for a valid
-    object with a field of the wrong type (kept as a partial row), and a syntax error deep in
-    the document may also leave a partial row. Only those flagged rows are parsed a second
-    time, as a generic map, which succeeds exactly for a well-formed object.
-    """
-    return doc.isNotNull() & F.when(doc[CORRUPT_FIELD].isNull(), F.lit(True)).otherwise(
-        F.from_json(text, GENERIC_OBJECT, STRICT_OPTIONS).isNotNull()) & ends_with_object(text)
+def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
+    """Add `json_object` as a column that is parsed once, however often later steps use it."""
+    # Later expressions aren't pushed through a generator, so they can't repeat the parse.
+    parsed = rows.select("*", F.inline(F.array(F.struct(sealed_array(text, schema).alias("_parsed")))))
+    return parsed.withColumn(name, opened(F.col("_parsed"), text)).drop("_parsed")
 
 
 def city_is_string(doc: Column) -> Column:

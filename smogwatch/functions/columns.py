@@ -35,18 +35,27 @@ def trunc_toward_zero(c: str | Column) -> Column:
     return col_of(c).try_cast("bigint").cast("double")
 
 
-def safe_corr(y: str | Column, x: str | Column) -> Column:
+#: Relative difference up to which means of one constant count as equal.
+ROUNDING = 1e-9
+
+
+def safe_corr(y: str | Column, x: str | Column, rounding: float = 0.0) -> Column:
     """Pearson correlation over the rows where both sides are non-NULL.
 
     NULL when fewer than two such rows or when either side takes one value only; never an
     error. Spark's corr() raises a division by zero on a constant series under ANSI mode, and
     merged partial moments of a constant series can differ from zero by rounding, so constancy
-    is decided exactly, by comparing each side's least and greatest value over the pairs.
+    is decided by comparing each side's least and greatest value over the pairs. They are compared
+    exactly, or, for values that are results of sums themselves, up to a relative `rounding`.
     """
     y, x = col_of(y), col_of(x)
     both = y.isNotNull() & x.isNotNull()
-    varies = ((F.min(F.when(both, x)) < F.max(F.when(both, x)))
-              & (F.min(F.when(both, y)) < F.max(F.when(both, y))))
+
+    def spread(side: Column) -> Column:
+        least, most = F.min(F.when(both, side)), F.max(F.when(both, side))
+        return most - least > F.lit(rounding) * F.greatest(F.abs(least), F.abs(most)) if rounding else least < most
+
+    varies = spread(x) & spread(y)
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
     return F.when(varies, r)
 

@@ -100,7 +100,6 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 # The JSON document of one reading as the topic carries it. `city` is decoded as a VARIANT so
 # that a non-string JSON value can be told apart from a string; every other field has its
 # final type, so a value of the wrong JSON type decodes to NULL without losing the record.
-CORRUPT_FIELD = "_corrupt"
 MESSAGE_DECODE = T.StructType([
     T.StructField("city", T.VariantType()),
     T.StructField("timestamp", T.LongType()),
@@ -111,7 +110,6 @@ MESSAGE_DECODE = T.StructType([
             [T.StructField(p, T.DoubleType()) for p in POLLUTANTS])),
         T.StructField("dt", T.LongType()),
     ])),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
 ])
 
 # The message as it is published: the same document with a string city.

@@ -30,7 +30,9 @@ def hour_of_day(seconds: str | Column) -> Column:
 
 
 def peak_pollution_hours(readings: DataFrame) -> DataFrame:
-    """Per city and pollutant: the UTC hour of day with the highest mean, earliest on ties."""
+    """Per city and pollutant: the UTC hour of day with the highest mean, earliest on ties.
+
+    Means are compared at 1e-9, as in `city_pollutant_ranking`."""
     hourly = readings.groupBy("city", hour_of_day("timestamp").alias("hour")).agg(
         *[F.avg(p).alias(f"mean_{p}") for p in POLLUTANTS],
         *[F.count(p).alias(f"n_{p}") for p in POLLUTANTS])
@@ -38,8 +40,7 @@ def peak_pollution_hours(readings: DataFrame) -> DataFrame:
         [(p, {"mean": F.col(f"mean_{p}"), "n": F.col(f"n_{p}")}) for p in POLLUTANTS],
         "pollutant")).where(F.col("mean").isNotNull())
     best = long.groupBy("city", "pollutant").agg(
-        F.max(F.struct(F.col("mean"), (-F.col("hour")).alias("neg_hour"), F.col("n"))
-              ).alias("_best"))
+        F.max(F.struct(F.round("mean", 9).alias("level"), (-F.col("hour")).alias("neg_hour"), "mean", "n")).alias("_best"))
     return best.select("city", "pollutant", (-F.col("_best.neg_hour")).alias("peak_hour"),
                        F.col("_best.mean").alias("peak_mean"),
                        F.col("_best.n").alias("values"))

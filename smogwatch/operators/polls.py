@@ -11,39 +11,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from smogwatch.functions.codec import STRICT_OPTIONS, encode_message, message_struct, strict_body
+from smogwatch.functions.codec import encode_message, json_object, message_struct, with_json_object
 from smogwatch.functions.columns import epoch_day, finite_or_null
 from smogwatch.model import POLLUTANTS
 
 POLL_KEY = ["poll_id", "city"]
 ACCEPTED_COLUMNS = ["poll_id", "city", "timestamp", "temperature", "aqi", *POLLUTANTS, "dt"]
 
-AIR_BODY = T.StructType([
+#: What a reading takes from the bodies of both endpoints.
+BODY = T.StructType([
     T.StructField("list", T.ArrayType(T.StructType([
         T.StructField("main", T.StructType([T.StructField("aqi", T.IntegerType())])),
         T.StructField("components", T.StructType(
             [T.StructField(p, T.DoubleType()) for p in POLLUTANTS])),
         T.StructField("dt", T.LongType()),
     ]))),
-])
-WEATHER_BODY = T.StructType([
     T.StructField("main", T.StructType([T.StructField("temp", T.DoubleType())])),
 ])
+ANY_LIST = T.StructType([T.StructField("list", T.ArrayType(T.StringType()))])
 
 
-def air_list(body: str) -> Column:
-    """The typed `list` of an air body; NULL if the body isn't a JSON object."""
-    return F.from_json(strict_body(F.col(body)), AIR_BODY, STRICT_OPTIONS)["list"]
-
-
-def has_elements(typed: Column, body: str) -> Column:
-    """Whether the list has an element, of any type. Only lists without a typed one are read again."""
-    anything = F.from_json(strict_body(F.col(body)), "list array<string>", STRICT_OPTIONS)["list"]
-    return F.coalesce(F.when(F.size(typed) > 0, F.lit(True)), F.size(anything) > 0, F.lit(False))
-
+def with_bodies(responses: DataFrame) -> DataFrame:
+    """Add what successful responses hold: has_reading, first (the first air reading) and temp.
 
-def weather_temperature(body: str) -> Column:
-    return finite_or_null(F.from_json(strict_body(F.col(body)), WEATHER_BODY, STRICT_OPTIONS)["main"]["temp"])
+    Only lists without a typed element are read again, to see whether they have any at all."""
+    body = F.when(F.coalesce(F.col("status_code") == 200, F.lit(True)), F.col("body"))
+    is_air, found = F.col("endpoint") == "air", F.col("_body")["list"]
+    anything = F.size(json_object(body, ANY_LIST)["list"]) > 0
+    return with_json_object(responses, "_body", body, BODY).select(
+        *responses.columns,
+        F.when(is_air, F.coalesce(F.when(F.size(found) > 0, F.lit(True)), anything, F.lit(False))).alias("has_reading"),
+        F.when(is_air, F.get(found, F.lit(0))).alias("first"),
+        F.when(F.col("endpoint") == "weather", finite_or_null(F.col("_body")["main"]["temp"])).alias("temp"))
 
 
 def pair_responses(responses: DataFrame) -> DataFrame:
@@ -70,13 +69,10 @@ def classify_polls(responses: DataFrame) -> DataFrame:
     repeat a response have its digest; an endpoint with two digests has conflicting responses.
     """
     is_air, is_weather = F.col("endpoint") == "air", F.col("endpoint") == "weather"
-    success = F.coalesce(F.col("status_code") == 200, F.lit(True))
-    decoded = responses.withColumn("_list", F.when(is_air & success, air_list("body"))).select(
+    decoded = with_bodies(responses).select(
         *POLL_KEY, "endpoint", "polled_at", "status_code",
         F.struct("polled_at", "status_code", F.sha2("body", 256).alias("body")).alias("_digest"),
-        F.when(is_air & success, has_elements(F.col("_list"), "body")).alias("_has_reading"),
-        F.get(F.col("_list"), 0).alias("_first"),
-        F.when(is_weather & success, weather_temperature("body")).alias("_temp"))
+        F.col("has_reading").alias("_has_reading"), F.col("first").alias("_first"), F.col("temp").alias("_temp"))
 
     def single(endpoint: Column) -> Column:
         digest = F.when(endpoint, F.col("_digest"))

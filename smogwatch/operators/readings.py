@@ -1,7 +1,6 @@
 """Topic records to typed readings, and the quarantine of records that cannot become one.
 
-Each payload is parsed once, and again only where the first parse flags it. A record becomes a reading when its value is UTF-8 text
-holding a JSON object whose `city` is a JSON string and whose `timestamp` is a JSON integer.
+Each payload is parsed once. A record becomes a reading when its value is UTF-8 text holding a JSON object whose `city` is a JSON string and whose `timestamp` is a JSON integer.
 Any other field that is missing, NULL, not finite or of the wrong JSON type is NULL in the reading.
 Every record lands in exactly one of the two outputs.
 """
@@ -14,12 +13,11 @@ from pyspark.sql import functions as F
 from smogwatch.functions.codec import (
     city_is_string,
     city_text,
-    decode_message,
-    is_json_object,
     reading_fields,
+    with_json_object,
 )
 from smogwatch.functions.columns import epoch_day, utf8_text
-from smogwatch.model import READING_COLUMNS
+from smogwatch.model import MESSAGE_DECODE, READING_COLUMNS
 
 
 def decode_records(messages: DataFrame) -> DataFrame:
@@ -33,12 +31,10 @@ def decode_records(messages: DataFrame) -> DataFrame:
     step = messages.select(
         "partition", "offset", F.col("timestamp").alias("received_at"), "value",
         F.col("value").cast("string").alias("_text"))
-    # A generator keeps later filters above the parse, which would otherwise run once in each.
-    step = step.select("*", F.inline(F.array(F.struct(decode_message("_text").alias("_doc")))))
     text, doc = F.col("_text"), F.col("_doc")
+    step = with_json_object(step, "_doc", text, MESSAGE_DECODE)
     reason = (
-        F.when(F.col("value").isNull() | (F.length("value") == 0)
-               | ~F.is_valid_utf8(text) | ~is_json_object(text, doc), F.lit("unparseable"))
+        F.when(doc.isNull() | ~F.is_valid_utf8(text), F.lit("unparseable"))
         .when(~city_is_string(doc), F.lit("no_city"))
         .when(doc["timestamp"].isNull(), F.lit("no_timestamp")))
     return step.withColumn("reason", reason)

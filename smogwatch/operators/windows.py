@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogwatch.functions.columns import epoch_to_timestamp, floor_to, safe_corr
+from smogwatch.functions.columns import ROUNDING, epoch_to_timestamp, floor_to, safe_corr
 from smogwatch.model import MEASURES, SLIDE_SECONDS, WINDOW_LIMITS, WINDOW_SECONDS
 
 WINDOW_COLUMNS = ["city", "window_start", "window_end"] + [f"avg_{m}" for m in MEASURES]
@@ -97,7 +97,7 @@ def sliding_averages_by_window(readings: DataFrame, event_time: Column,
 
 
 def correlation_aggregates() -> list[Column]:
-    return [safe_corr(F.col(f"avg_{m}"), F.col("avg_temperature")).alias(f"temp_{m}_corr")
+    return [safe_corr(F.col(f"avg_{m}"), F.col("avg_temperature"), ROUNDING).alias(f"temp_{m}_corr")
             for m in MEASURES if m != "temperature"]
 
 
@@ -108,7 +108,7 @@ def threshold_aggregates(limits: tuple[tuple[str, float, str], ...] = WINDOW_LIM
 
 def temperature_correlations(windows: DataFrame) -> DataFrame:
     """Per city: Pearson r of avg_temperature with each other window average, each window
-    weighing once; NULL with fewer than two windows or a constant side."""
+    weighing once; NULL with fewer than two windows or a side that varies by rounding alone."""
     return windows.where(F.col("city").isNotNull()).groupBy("city").agg(
         *correlation_aggregates())
 

@@ -62,21 +62,12 @@ class TableTarget:
         return self.jdbc_url is not None
 
 
-def jdbc_column_types(schema: T.StructType) -> str:
-    """Column types for a JDBC table created from a DataFrame schema: strings as TEXT, of any length."""
-    return ", ".join(f"{f.name} TEXT" for f in schema.fields
-                     if isinstance(f.dataType, T.StringType))
-
-
 def write_table(df: DataFrame, target: TableTarget, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
     """Write a DataFrame; a missing table is created from the DataFrame's schema."""
     if target.is_jdbc:
-        writer = df.write.mode(mode)
-        types = jdbc_column_types(df.schema)
-        if types:
-            writer = writer.option("createTableColumnTypes", types)
-        writer.jdbc(target.jdbc_url, target.jdbc_table, properties=dict(target.jdbc_properties))
+        # Spark's dialect for the database names the column types; text columns hold any length.
+        df.write.mode(mode).jdbc(target.jdbc_url, target.jdbc_table, properties=dict(target.jdbc_properties))
         return
     writer = df.write.mode(mode)
     if partition_by:

@@ -7,4 +7,4 @@ l AS (SELECT city, CAST(((("timestamp" % 86400) + 86400) % 86400) // 3600 AS INT
 h AS (SELECT city, pollutant, hour, avg(v) AS mean, count(*) AS n FROM l
       GROUP BY city, pollutant, hour)
 SELECT city, pollutant, hour AS peak_hour, mean AS peak_mean, n AS "values" FROM h
-QUALIFY row_number() OVER (PARTITION BY city, pollutant ORDER BY mean DESC, hour) = 1
+QUALIFY row_number() OVER (PARTITION BY city, pollutant ORDER BY round(mean, 9) DESC, hour) = 1

@@ -29,10 +29,8 @@ from smogwatch.functions.columns import epoch_to_timestamp, finite_or_null
 from smogwatch.model import POLLUTANTS
 from smogwatch.operators.polls import (
     ACCEPTED_COLUMNS,
-    air_list,
-    has_elements,
     poll_messages,
-    weather_temperature,
+    with_bodies,
 )
 from smogwatch.sources.storage import job_dir
 from smogwatch.sources.tables import stream_table, table_path
@@ -58,20 +56,15 @@ RESPONSE_FIELDS = ["digest", "endpoint", "status_code", "polled_at", "has_readin
 def decode_responses(responses: DataFrame) -> DataFrame:
     """One typed row per landed response: a digest of the whole row (equal rows, equal
     digests), the status, whether an air body holds a reading, and the decoded fields."""
-    found = air_list("body")
-    first = F.get(found, 0)
-    is_air = F.col("endpoint") == "air"
+    first = F.col("first")
     digest = F.sha2(F.to_json(F.struct("poll_id", "city", "polled_at", "endpoint",
                                        "status_code", "body"),
                               {"ignoreNullFields": "false"}), 256)
-    return responses.select(
+    return with_bodies(responses).select(
         "poll_id", "city", digest.alias("digest"), "endpoint", "status_code", "polled_at",
-        F.when(is_air, has_elements(found, "body"))
-         .otherwise(F.lit(False)).alias("has_reading"),
-        F.when(~is_air, weather_temperature("body")).alias("temperature"),
-        F.when(is_air, first["main"]["aqi"]).alias("aqi"),
-        *[F.when(is_air, finite_or_null(first["components"][p])).alias(p) for p in POLLUTANTS],
-        F.when(is_air, first["dt"]).alias("dt"),
+        F.coalesce("has_reading", F.lit(False)).alias("has_reading"), F.col("temp").alias("temperature"),
+        first["main"]["aqi"].alias("aqi"), *[finite_or_null(first["components"][p]).alias(p) for p in POLLUTANTS],
+        first["dt"].alias("dt"),
         epoch_to_timestamp("polled_at").alias("event_time"))
 
 

@@ -115,3 +115,13 @@ def test_stream_runs_until_stopped(spark, scratch):
         query.stop()
     thread.join(60)
     assert found == [24]
+
+
+def test_database_columns_have_types_that_the_database_knows(spark):
+    # Only the schema is asked for; no database is started.
+    jvm = spark.sparkContext._jvm
+    rows = windows.enrich_windows(windows.sliding_averages(made_readings(spark, [("X", START, 1.0, 1)])))
+    created = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils.schemaString(
+        jvm.org.apache.spark.sql.jdbc.JdbcDialects.get("jdbc:postgresql://host/db"), rows._jdf.schema(), False,
+        jvm.scala.Option.empty())
+    assert '"city" TEXT' in created and '"window_start" TIMESTAMP WITH TIME ZONE' in created and '"avg_co" FLOAT8' in created

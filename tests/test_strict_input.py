@@ -35,6 +35,7 @@ def message(timestamp, **fields):
 @pytest.mark.parametrize("value, reason", [
     (GOOD, None), (f" {GOOD}\n", None), (GOOD + " xyz", "unparseable"), (GOOD + GOOD, "unparseable"),
     (GOOD + "}", "unparseable"), (GOOD + "] }", "unparseable"), (GOOD + ", " + GOOD, "unparseable"),
+    (GOOD + ',"a":{"b":1}', "unparseable"), (GOOD + '],{"b":1}', "unparseable"), (GOOD + ',{"_seal":1}', "unparseable"),
     ("{'city':'X','timestamp':5}", "unparseable"), ("[" + GOOD + "]", "unparseable"), ("null", "unparseable"),
     ('{"city": "}{", "timestamp": 5}', None), ('{"city": "X", "timestamp": 5, "more": [{"a": 1}, 2, "b", {"c": "{"}]}', None),
     ('{"city": 7, "timestamp": 5}', "no_city"), ('{"city": "X", "timestamp": "5"}', "no_timestamp"),
@@ -52,7 +53,7 @@ def test_numbers_given_as_text_are_missing(spark):
 
 def test_payload_is_parsed_once(spark):
     plan = readings.flatten_readings(topic(spark, [GOOD]))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(StructField(city") + plan.count("from_json(StructField(_corrupt") <= 1
+    assert plan.count("from_json(") == 1
 
 
 def test_any_timestamp_passes_all_time_functions(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smogwatch.model import READINGS
-from smogwatch.operators import stats, windows
+from smogwatch.operators import analytics, stats, windows
 
 # Two made-up readings of one city, one hour apart.
 TWO_READINGS = [
@@ -116,3 +116,19 @@ def test_enrichment_equals_join_with_city_summary(spark, odd_dir):
     joined = w.join(windows.city_window_summary(w), "city").select(*enriched.columns)
     assert_same_rows(spark_rows(enriched), spark_rows(joined), ["city", "window_start"],
                      rel=1e-9, abs_=1e-12)
+
+
+def test_constant_measures_have_no_correlation(spark):
+    # The sum of n times 0.1 is rounded differently for each n, so window means differ in their last bits.
+    rows = [(0, i, "A", 3600 * (i * i // 3), 15.0 + i % 7, 2, 0.1, 9400.7, 60.0 + i, 0.3, 25.0, 1e-7) for i in range(40)]
+    found = windows.enrich_windows(windows.sliding_averages(spark.createDataFrame(rows, READINGS)))
+    assert found.agg(F.count_distinct("avg_co")).first()[0] > 1
+    for row in found.collect():
+        assert [row[f"temp_{m}_corr"] for m in ("aqi", "co", "no2", "so2", "pm2_5", "pm10")] == [None] * 6
+        assert row.temp_o3_corr is not None
+
+
+def test_earliest_of_equally_polluted_hours_is_the_peak(spark):
+    rows = [(0, i, "A", 3600 * hour, 1.0, 1, *[0.1 * (p + 1) for p in range(6)])
+            for i, hour in enumerate(h for h in range(24) for _ in range(h % 5 + 1))]
+    assert {r.peak_hour for r in analytics.peak_pollution_hours(spark.createDataFrame(rows, READINGS)).collect()} == {0}
