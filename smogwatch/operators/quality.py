@@ -6,17 +6,56 @@ holding a large share of the records adds one partial row per task to a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogwatch.functions.columns import timestamp_epoch_seconds, utf8_text
-from smogwatch.model import MEASURES, READING_COLUMNS
+from smogwatch.functions.codec import STRICT_OPTIONS, city_is_string
+from smogwatch.functions.columns import finite_or_null, timestamp_day, timestamp_epoch_seconds, utf8_text
+from smogwatch.model import MEASURES, POLLUTANTS, READING_COLUMNS
 from smogwatch.operators.ordering import with_next
+from smogwatch.operators.readings import decode_records
 
 DAY = 86400
 HOUR = 3600
 
 
+#: The fields of a message, each with the objects above it.
+FIELD_PLACES = {"city": (), "timestamp": (), "temperature": (), "aqi": ("air_quality", "main"),
+                **{p: ("air_quality", "components") for p in POLLUTANTS}}
+FIELD_STATES = ("usable", "missing", "null_values", "nan_values", "wrong_type")
+KEYS = "map<string,string>"
+#: How a bare NaN reads as text; a string's own quotes are gone.
+BARE_NAN = '"NaN"'
+
+
+def field_quality_report(messages: DataFrame) -> DataFrame:
+    """Per arrival day and message field: how many records hold a usable value, none (missing key, or
+    no object where the field belongs), an explicit NULL, a bare NaN, or anything else.
+
+    Counts every record that holds a JSON object, readings or not, repeats included.
+    """
+    doc, text = F.col("_doc"), F.col("_text")
+    records = decode_records(messages).where("reason IS NULL OR reason != 'unparseable'").withColumn(
+        "_top", F.from_json(text, KEYS, STRICT_OPTIONS)).withColumn(
+        "_air", F.from_json(text, f"air_quality struct<main {KEYS}, components {KEYS}>", STRICT_OPTIONS)["air_quality"])
+
+    def state(field: str, above: tuple[str, ...]) -> Column:
+        keys, value = F.col("_air")[above[-1]] if above else F.col("_top"), doc
+        for name in (*above, field):
+            value = value[name]
+        usable = (city_is_string(doc) if field == "city" else
+                  value.isNotNull() if field in ("timestamp", "aqi") else finite_or_null(value).isNotNull())
+        return (F.when(usable, "usable")
+                .when(~F.coalesce(F.map_contains_key(keys, F.lit(field)), F.lit(False)), "missing")
+                .when(keys[field].isNull(), "null_values")
+                .when(keys[field] == BARE_NAN, "nan_values").otherwise("wrong_type"))
+
+    fields = F.inline(F.array(*[F.struct(F.lit(field).alias("field"), state(field, above).alias("_state"))
+                                for field, above in FIELD_PLACES.items()]))
+    return records.select(timestamp_day("received_at").alias("day"), fields).groupBy("day", "field").agg(
+        F.count(F.lit(1)).alias("records"), *[F.count_if(F.col("_state") == name).alias(name) for name in FIELD_STATES])
+
+
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Payloads, compared as exact bytes, held by more than one record."""
     groups = (messages.where(F.col("value").isNotNull())

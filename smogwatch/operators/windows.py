@@ -56,11 +56,12 @@ def hourly_city_means(readings: DataFrame) -> DataFrame:
           for m in MEASURES])
 
 
-def window_sums(readings: DataFrame, window_seconds: int = WINDOW_SECONDS,
-                slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
-    """Per city and window start (epoch seconds): summed pane totals and counts."""
+def sums_of_panes(panes: DataFrame, window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS,
+                  *more: Column) -> DataFrame:
+    """Per city and window start (epoch seconds): summed pane totals and counts.
+
+    A pane may come in several parts, such as those of different runs. more: other aggregates."""
     k = _check_sizes(window_seconds, slide_seconds)
-    panes = pane_sums(readings, slide_seconds)
     fanned = panes.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_k"))
     fanned = fanned.withColumn(
@@ -68,20 +69,24 @@ def window_sums(readings: DataFrame, window_seconds: int = WINDOW_SECONDS,
     return (fanned.groupBy("city", "start_s")
             .agg(F.sum("readings").alias("readings"),
                  *[F.sum(f"sum_{m}").alias(f"sum_{m}") for m in MEASURES],
-                 *[F.sum(f"n_{m}").alias(f"n_{m}") for m in MEASURES]))
+                 *[F.sum(f"n_{m}").alias(f"n_{m}") for m in MEASURES], *more))
 
 
-def sliding_averages(readings: DataFrame, window_seconds: int = WINDOW_SECONDS,
-                     slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
-    """Mean of each measure per city over windows [start, start + length) that start on every
-    slide boundary; one row per window holding at least one reading. NULLs are skipped."""
-    sums = window_sums(readings, window_seconds, slide_seconds)
+def averages(sums: DataFrame, window_seconds: int = WINDOW_SECONDS, *more: str) -> DataFrame:
+    """Window averages from summed panes, with other columns of theirs."""
     return sums.select(
         "city",
         epoch_to_timestamp("start_s").alias("window_start"),
         epoch_to_timestamp(F.try_add("start_s", F.lit(window_seconds))).alias("window_end"),
         *[F.try_divide(F.col(f"sum_{m}"), F.col(f"n_{m}")).alias(f"avg_{m}")
-          for m in MEASURES])
+          for m in MEASURES], *more)
+
+
+def sliding_averages(readings: DataFrame, window_seconds: int = WINDOW_SECONDS,
+                     slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """Mean of each measure per city over windows [start, start + length) that start on every
+    slide boundary; one row per window holding at least one reading. NULLs are skipped."""
+    return averages(sums_of_panes(pane_sums(readings, slide_seconds), window_seconds, slide_seconds), window_seconds)
 
 
 def sliding_averages_by_window(readings: DataFrame, event_time: Column,
@@ -130,15 +135,15 @@ def city_window_summary(windows: DataFrame,
 
 
 def enrich_windows(windows: DataFrame,
-                   limits: tuple[tuple[str, float, str], ...] = WINDOW_LIMITS) -> DataFrame:
-    """Attach to every window its city's correlations and threshold temperatures.
+                   limits: tuple[tuple[str, float, str], ...] = WINDOW_LIMITS, *more: str) -> DataFrame:
+    """Attach to every window its city's correlations and threshold temperatures. more: columns to keep.
 
     A city's statistics are one row, joined back to its windows. Both sides of the join share the
     shuffle that sums the windows, so the readings are read once. Windows without a city are dropped.
     """
     windows = windows.where(F.col("city").isNotNull())
     return windows.join(city_window_summary(windows, limits), "city").select(
-        *WINDOW_COLUMNS, *CORRELATION_COLUMNS, *[name for _, _, name in limits])
+        *WINDOW_COLUMNS, *CORRELATION_COLUMNS, *[name for _, _, name in limits], *more)
 
 
 def threshold_violation_windows(windows: DataFrame,

@@ -182,6 +182,10 @@ def poll_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- topic and data quality -----------------------------------------------------------------
 
+def field_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.field_quality_report(read_messages(spark, data_dir))
+
+
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_messages(read_messages(spark, data_dir))
 

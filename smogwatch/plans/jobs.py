@@ -9,12 +9,14 @@ output rather than appending to it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smogwatch.model import READINGS, RESULTS_TABLE, STATS_TABLE, TOPIC
-from smogwatch.operators import history, polls, readings, serving, stats, windows
+from smogwatch.operators import forecast, history, polls, profiles, readings, serving, stats, windows
 from smogwatch.sources.storage import (
     TableTarget,
     job_dir,
@@ -175,3 +177,23 @@ def city_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = spark.read.schema(matched.schema).parquet(f"{base}/daily_sums")
     history.unknown_names(matched).write.mode("overwrite").parquet(f"{base}/unknown_names")
     return history.city_history(matched)
+
+
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """The same rows, read back from a table that several steps read."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def city_profile_clusters_fixed(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Cities grouped by how their days go: means of all measures in each quarter of the day."""
+    base = _job_dir(spark, "city_profiles", data_dir, "air_messages")
+    daily = profiles.daily_profiles(readings.flatten_readings(read_messages(spark, data_dir)))
+    return profiles.profile_clusters(written(daily, f"{base}/profiles"), k)
+
+
+def city_forecast(spark: SparkSession, data_dir: str, cut: dt.datetime = forecast.CUT) -> DataFrame:
+    """Hourly temperature and AQI of each city for the week after `cut`, from what was known then."""
+    base = _job_dir(spark, f"forecast-{cut:%Y%m%d%H%M%S}", data_dir, "air_messages")
+    known = forecast.known_panes(readings.decoded_readings(read_messages(spark, data_dir)), int(cut.timestamp()))
+    return forecast.hourly_forecasts(written(known, f"{base}/panes"), int(cut.timestamp()))

@@ -92,6 +92,31 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
        .partitionBy(*partition_by).parquet(path))
 
 
+# --- tables of numbered runs ------------------------------------------------------------------
+#
+# A scheduled job writes what each run adds to a folder of its own, `run=N`. Spark marks a folder
+# when its write is complete; a run that broke off has no mark and is written again.
+
+def run_folder(table: str, run: int) -> str:
+    return f"{table}/run={run}"
+
+
+def finished_runs(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the runs that a table holds completely, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/run=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found)
+
+
+def read_runs(spark: SparkSession, table: str, schema: T.StructType, runs: list[int]) -> DataFrame:
+    """Rows of the given runs, with their run number."""
+    full = T.StructType([*schema.fields, T.StructField("run", T.IntegerType())])
+    if not runs:
+        return spark.createDataFrame([], full)
+    folders = [run_folder(table, run) for run in runs]
+    return spark.read.schema(full).option("basePath", table).parquet(*folders)
+
+
 # --- keyed tables ---------------------------------------------------------------------------
 #
 # Parquet has no MERGE. A keyed table is split into buckets of keys, and each bucket is kept in

@@ -160,14 +160,11 @@ def watermarked_window_updates(spark: SparkSession, data_dir: str,
     return last_per_key(updates, ["city", "window_start"], [*WINDOW_OUT, "batch_id"])
 
 
-def stream_enriched_results(spark: SparkSession, data_dir: str,
-                            source: DataFrame | None = None,
-                            trigger: Trigger | None = None) -> DataFrame:
-    """Per micro-batch, enrich the windows it changed with correlations and threshold
-    temperatures computed over that batch's windows, and append them to the results table with
-    the batch_id. Values depend on batch boundaries by design."""
-    base = _dir(spark, "enriched_results", data_dir, "air_messages")
-    agg = _window_aggregate(topic_readings(_topic(spark, data_dir, source)))
+def run_enriched_results(records: DataFrame, base: str, trigger: Trigger | None = None) -> DataFrame:
+    """Append the windows that each micro-batch changes to the results table below `base`, enriched
+    with correlations and threshold temperatures over that batch's windows, and with its batch_id."""
+    spark = records.sparkSession
+    agg = _window_aggregate(topic_readings(records))
     table, changed = f"{base}/results", f"{base}/changed_windows"
     store, store_changed = append_batches(table), append_batches(changed)
 
@@ -182,6 +179,16 @@ def stream_enriched_results(spark: SparkSession, data_dir: str,
     return read_batches(spark, table, with_batch_id(enriched))
 
 
+def stream_enriched_results(spark: SparkSession, data_dir: str,
+                            source: DataFrame | None = None,
+                            trigger: Trigger | None = None) -> DataFrame:
+    """Per micro-batch, enrich the windows it changed with correlations and threshold
+    temperatures computed over that batch's windows, and append them to the results table with
+    the batch_id. Values depend on batch boundaries by design."""
+    base = _dir(spark, "enriched_results", data_dir, "air_messages")
+    return run_enriched_results(_topic(spark, data_dir, source), base, trigger)
+
+
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, watermark: str = "2 hours",
                             source: DataFrame | None = None,
                             trigger: Trigger | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from smogwatch.model import TABLE_SCHEMAS
 from smogwatch.operators import analytics, polls, readings, stats, windows
+from smogwatch.sources import tables
 from smogwatch.sources.storage import merge_snapshot
 from smogwatch.streaming import jobs
 from smogwatch.streaming.polls import stream_poll_ingest
@@ -122,3 +123,28 @@ def test_merge_replaces_keys_and_keeps_others(spark, scratch):
     for rows in ([(1, "a"), (2, "b")], [(2, "c"), (3, "d")], [(2, "c"), (3, "d")]):
         merged = merge_snapshot(spark, path, spark.createDataFrame(rows, "id long, value string"), ["id"])
     assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_responses_of_a_poll_are_paired(spark):
+    rows = [(1, "X", 10, "air", 200, AIR), (1, "X", 10, "air", 200, AIR), (1, "X", 12, "weather", 500, None),
+            (1, "Y", 9, "air", 200, "a"), (1, "Y", 11, "air", 200, "b"), (2, "X", 3, "weather", 200, "w")]
+    found = {(r.poll_id, r.city): r for r in polls.pair_responses(responses(spark, rows)).collect()}
+    assert {k: (r.air_responses, r.weather_responses, r.polled_at) for k, r in found.items()} == {
+        (1, "X"): (1, 1, 12), (1, "Y"): (2, 0, 11), (2, "X"): (0, 1, 3)}
+    assert found[1, "X"].air == (200, AIR) and found[1, "X"].weather == (500, None) and found[2, "X"].air is None
+
+
+def test_cities_keep_their_exact_names(spark, scratch):
+    rows = [("Lumarès", 1.5, -2.25), (" x ", 0.0, 0.0)]
+    tables.city_dimension(spark, rows).write.parquet(f"{scratch}/cities.parquet")
+    assert sorted(map(tuple, tables.city_dimension(spark, data_dir=scratch).collect())) == sorted(rows)
+
+
+def test_topic_options_and_record_layout(spark):
+    # No broker runs here: these are the options and columns that the connector documents.
+    options = tables.kafka_source_options("a:9092,b:9092", extra={"maxOffsetsPerTrigger": "5"})
+    assert options == {"kafka.bootstrap.servers": "a:9092,b:9092", "subscribe": "air_quality_data", "startingOffsets": "earliest",
+                       "failOnDataLoss": "true", "maxOffsetsPerTrigger": "5"}
+    assert tables.kafka_sink_options("a:9092") == {"kafka.bootstrap.servers": "a:9092", "topic": "air_quality_data"}
+    sent = polls.poll_messages(polls.ingest_polls(responses(spark, [])))
+    assert [(f.name, f.dataType.simpleString()) for f in sent.schema] == [("key", "binary"), ("value", "binary")]
