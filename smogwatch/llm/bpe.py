@@ -13,6 +13,7 @@ whole text at once.
 from __future__ import annotations
 
 import gc
+import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from smogwatch.llm.words import Texts, byte_hashes, slices, spread
 
 CHUNK_WORDS = 1
+LONG_CHUNK = 64
 LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 MARKS = np.array([b < 127 and chr(b).isprintable() and not chr(b).isalnum() and b != 32 for b in range(256)])
 #: A worker keeps so many chunks, and a third as many if it keeps their decoded texts too.
@@ -44,6 +46,14 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def chunk_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each chunk. Rolling hashes of long chunks can be made to agree, so these have a digest."""
+    keys = byte_hashes(data, start, end)
+    for i in np.flatnonzero(end - start > LONG_CHUNK):
+        keys[i] = int.from_bytes(hashlib.blake2b(data[start[i]:end[i]], digest_size=8).digest())
+    return keys
+
+
 class ChunkEncoder:
     """A tokenizer with the chunks that it has met; it forgets them when they are too many.
 
@@ -134,7 +144,7 @@ class ChunkEncoder:
             self.forget()
         bounds = self.cut(texts)
         start, end = bounds[:-1], bounds[1:]
-        codes, found = pd.factorize(byte_hashes(texts.data, start, end))
+        codes, found = pd.factorize(chunk_keys(texts.data, start, end))
         keys = found.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.slots]
         if new:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from smogwatch.llm.words import Texts, slices
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 SAMPLE_ROWS = 4000
+LANGUAGE_ROWS = 1000
 DIMENSIONS = 16
 WINDOW = 256
 PASSAGE = 20 * WINDOW
@@ -45,14 +46,21 @@ def folded_bytes() -> np.ndarray:
 FOLDED = folded_bytes()
 
 
-def subwords(data: np.ndarray) -> np.ndarray:
+def subwords(data: np.ndarray, ends: np.ndarray | None = None) -> np.ndarray:
     """(2, n) buckets: the subwords of three and of four bytes that begin at each byte.
 
-    Three bytes are too few at the end of the data, where the rest counts as spaces.
+    ends: where texts end in the data, without empty ones. Behind a text's last byte there are only
+    spaces, whatever text comes next.
     """
     small = np.concatenate([FOLDED[data], np.full(3, 32, np.uint32)])
-    three = small[:-3] | small[1:-2] << np.uint32(8) | small[2:-1] << np.uint32(16)
-    four = three | small[3:] << np.uint32(24)
+    four = small[:-3] | small[1:-2] << np.uint32(8) | small[2:-1] << np.uint32(16) | small[3:] << np.uint32(24)
+    if ends is not None:
+        sizes = np.diff(ends, prepend=0)
+        for left in (1, 2, 3):
+            at = ends[sizes >= left] - left
+            inside = np.uint32((1 << 8 * left) - 1)
+            four[at] = (four[at] & inside) | (np.uint32(0x20202020) & ~inside)
+    three = four & np.uint32(0xFFFFFF)
     return np.stack([(three * np.uint32(2654435761)) >> np.uint32(16),
                      (four * np.uint32(2246822519)) >> np.uint32(16)])
 
@@ -74,7 +82,7 @@ class Model:
         full = np.flatnonzero(sizes)
         if len(full):
             table = self.table.T.copy()
-            three, four = subwords(texts.data)
+            three, four = subwords(texts.data, texts.rows[1:][full])
             for k, weights in enumerate(table):
                 scores[full, k] = np.add.reduceat(weights[three] + weights[four], texts.rows[:-1][full])
         scores = scores / np.maximum(2 * sizes, 1)[:, None] + self.bias
@@ -87,20 +95,23 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def labelled_sample(documents: DataFrame, usable: Column, rows: int) -> list[tuple[str, str]]:
-    """At most about `rows` labelled texts, the same in every run: those of the least row hashes.
+    """At most about `rows` labelled texts, the same in every run, spread evenly over the languages.
 
-    Only hashes are sorted; texts are read once the greatest hash to take is known.
+    Each language brings its texts of the least row hashes, LANGUAGE_ROWS at most, and languages take
+    turns until there are enough. Only hashes are ranked; texts are read once the greatest hash to
+    take is known for each language.
     """
     # Ids are the only column that tells rows with equal texts apart.
     ranked = documents.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0)).select(
         "text", "lang", F.xxhash64("doc_id").alias("rank"))
-    least = ranked.select("rank").orderBy("rank").limit(rows).agg(F.max("rank")).first()[0]
-    if least is None:
-        return []
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank"))
+    chosen = ranked.select("lang", "rank").withColumn("place", place).where(F.col("place") <= LANGUAGE_ROWS).orderBy(
+        "place", "rank").limit(rows)
+    greatest = chosen.groupBy("lang").agg(F.max("rank").alias("greatest"))
     # Training takes windows of texts, so a very long text brings a passage from anywhere in it.
     start = F.pmod("rank", F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1) + 1
-    return [tuple(r) for r in ranked.where(F.col("rank") <= least).orderBy("rank", "lang").limit(rows).select(
-        F.substring("text", start.cast("int"), F.lit(PASSAGE)), "lang").collect()]
+    return [tuple(r) for r in ranked.join(F.broadcast(greatest), "lang").where("rank <= greatest").orderBy(
+        "rank", "lang").limit(rows).select(F.substring("text", start.cast("int"), F.lit(PASSAGE)), "lang").collect()]
 
 
 def train(sample: list[tuple[str, str]], seed: int = 7) -> Model | None:
@@ -160,7 +171,7 @@ def predict_language(documents: DataFrame, usable: Column, rows: int = SAMPLE_RO
     """Predict the language of every whole text with a model fitted to some labelled ones.
 
     documents: doc_id, text and lang; other columns are ignored. usable: which rows may be learnt
-    from; of these, at most `rows` with a language are taken. Returns doc_id, lang_pred, score (the
+    from; of these, at most `rows` with a language are taken, and at most LANGUAGE_ROWS of each. Returns doc_id, lang_pred, score (the
     calibrated probability) and confident for every row. A null text or one without any letter is
     `und` with score 0; so are all texts if nothing can be learnt.
     """

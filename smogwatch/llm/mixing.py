@@ -2,7 +2,9 @@
 
 Blocks go to the sources one after another, always to the source with the highest quotient of its
 target and the next odd number (Sainte-Lague). That gives whole numbers of blocks whose shares
-follow the targets without favouring large or small sources.
+follow the targets without favouring large or small sources. Nearly all blocks are counted, not
+dealt, so small blocks cost no more than large ones; a block is one word, and no source is too small
+for its share.
 
 Documents are dealt to shards of bounded size by a seeded hash. The words of a source's blocks are
 split among its shards by size, with each shard's rounding made up for in the next, so they add up
@@ -24,7 +26,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_REPEATS = 2
-BLOCK_WORDS = 32
+BLOCK_WORDS = 1
 SHARD_WORDS = 1 << 17
 SEED = 20
 

@@ -44,12 +44,16 @@ UNIT = 1 << 30
 
 @dataclass
 class References:
-    """Shares of each language in `langs`, a row each; the last of common_words is for all other words."""
+    """Shares of each language in `langs`, a row each; the last of common_words is for all other words.
+
+    any_script: character classes of these languages and of the whole table, for texts of other
+    languages. Letters of all scripts are one class there."""
 
     langs: list[str]
     words: np.ndarray
     classes: np.ndarray
     common_words: np.ndarray
+    any_script: np.ndarray
 
 
 @cache
@@ -122,7 +126,8 @@ def references(documents: DataFrame) -> References:
             for part in slices(batch, "text"):
                 found = measure(part.column("text"))
                 lang, names = pd.factorize(np.array(part.column("lang").to_pylist(), object))
-                good = ~base_failed(found) & (lang >= 0)
+                sound = ~base_failed(found)
+                good = sound & (lang >= 0)
                 row = found["word_row"]
                 used = good[row]
                 row = row[used]
@@ -132,15 +137,20 @@ def references(documents: DataFrame) -> References:
                 kinds = classes.shape[1]
                 sums = [("word", words.lang, words.bin, words.n),
                         ("class", np.repeat(lang[good], kinds), np.tile(np.arange(kinds), len(classes)), classes.ravel()),
-                        ("texts", lang[good], np.zeros(len(classes), np.int64), np.ones(len(classes), np.int64))]
+                        ("texts", lang[good], np.zeros(len(classes), np.int64), np.ones(len(classes), np.int64)),
+                        ("all classes", np.full(kinds, len(names)), np.arange(kinds),
+                         np.rint(shares(found["classes"][sound]) * UNIT).astype(np.int64).sum(axis=0))]
                 for name, langs, bins, n in sums:
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(names, pa.string()).take(pa.array(np.asarray(langs))), pa.array([name] * len(n), pa.string()),
+                        pa.array([*names, None], pa.string()).take(pa.array(np.asarray(langs))), pa.array([name] * len(n), pa.string()),
                         pa.array(np.asarray(bins)), pa.array(np.asarray(n))], ["lang", "name", "bin", "n"])
 
     sums = stored(documents.select("text", "lang").mapInArrow(run, "lang string, name string, bin long, n long").groupBy(
         "lang", "name", "bin").agg(F.sum("n").alias("n")), "reference-sums")
     langs = sorted(r.lang for r in sums.where(f"name = 'texts' AND n >= {LEAST_TEXTS}").select("lang").collect())
+    whole = np.zeros((1, 7))
+    for row in sums.where("name = 'all classes'").collect():
+        whole[0, row.bin] = row.n
     sums = sums.where(F.col("lang").isin(langs))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "bin")
     common = sums.where("name = 'word'").withColumn("place", F.row_number().over(order)).where(
@@ -157,8 +167,15 @@ def references(documents: DataFrame) -> References:
 
     texts = table("texts", np.zeros(1, np.int64)) * UNIT
     shared = table("word", words) / texts
-    return References(langs, words, shares(table("class", np.arange(7))),
-                      np.hstack([shared, 1 - shared.sum(axis=1, keepdims=True)]))
+    classes = table("class", np.arange(7))
+    seen = np.vstack([classes, whole[whole.sum(axis=1) > 0]])
+    return References(langs, words, shares(classes), np.hstack([shared, 1 - shared.sum(axis=1, keepdims=True)]),
+                      shares(one_script(seen)))
+
+
+def one_script(classes: np.ndarray) -> np.ndarray:
+    """Class counts in which letters of other scripts count as letters."""
+    return np.hstack([classes[:, :OTHERS] + classes[:, OTHERS:] * (np.arange(OTHERS) == LETTERS), 0 * classes[:, OTHERS:]])
 
 
 def shares(counts: np.ndarray) -> np.ndarray:
@@ -184,12 +201,20 @@ def divergence(row: np.ndarray, bins: np.ndarray, share: np.ndarray, count: int,
     return least
 
 
-def distances(found: dict[str, np.ndarray], known: References) -> tuple[np.ndarray, np.ndarray]:
-    """How far each text is from the nearest reference, by character classes and by common words."""
+def distances(found: dict[str, np.ndarray], known: References, named: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far each text is from the nearest reference, by character classes and by common words.
+
+    named: whether the text's language has a reference; the script of others doesn't count."""
     count = len(found["n_words"])
-    classes = shares(found["classes"])
-    row, kind = np.nonzero(classes)
-    by_class = divergence(row, kind, classes[row, kind], count, known.classes)
+
+    def class_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
+        classes = shares(counts)
+        row, kind = np.nonzero(classes)
+        return divergence(row, kind, classes[row, kind], len(counts), reference)
+
+    by_class = np.zeros(count)
+    by_class[named] = class_distance(found["classes"][named], known.classes)
+    by_class[~named] = class_distance(one_script(found["classes"][~named]), known.any_script)
     size = len(known.words)
     place = np.searchsorted(known.words, found["word_hash"])
     place[place == size] = 0
@@ -205,9 +230,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     documents: text, lang and any other columns that aren't called like those added: n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, class_distance, word_distance, base_failed
     and kept. All rows return. A null or empty text has no words and fails. Texts too short to
-    compare are judged by the counting rules alone; so are those without `lang`, or in a language
-    with fewer than LEAST_TEXTS texts that pass these rules. All others are compared with every
-    language, so prose is accepted where `lang` names another language of the table.
+    compare are judged by the counting rules alone. All others are compared with every language of
+    the table, so prose is accepted where `lang` names another one. Common words tell nothing about a
+    language that has fewer than LEAST_TEXTS sound texts, nor about a text without `lang`: these are
+    compared by their characters, whatever their script. An empty table gives an empty one.
     """
     known = references(documents)
     langs = pa.array(known.langs, pa.string())
@@ -222,10 +248,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 found = measure(part.column("text"))
                 words, failed = found["n_words"], base_failed(found)
-                classes, common = distances(found, known)
+                named = pc.is_in(part.column("lang"), langs).to_numpy(zero_copy_only=False)
+                classes, common = distances(found, known, named)
                 odd = (classes > MOST_CLASS_DISTANCE) & (words >= LEAST_WORDS_FOR_CLASSES)
-                odd |= (common > MOST_WORD_DISTANCE) & (words >= LEAST_WORDS_FOR_COMMON)
-                odd &= pc.is_in(part.column("lang"), langs).to_numpy(zero_copy_only=False)
+                odd |= (common > MOST_WORD_DISTANCE) & (words >= LEAST_WORDS_FOR_COMMON) & named
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in names), *(pa.array(found[n].astype(np.int64)) for n in COUNTS),
                      pa.array(classes), pa.array(common), pa.array(failed), pa.array(~failed & ~odd)], schema.names)

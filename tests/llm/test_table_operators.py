@@ -59,6 +59,12 @@ def test_mix_takes_small_sources_spread_over_many_shards(spark, monkeypatch):
         assert abs(sum(r.taken for r in found if r.source == source) - target) <= mixing.BLOCK_WORDS
 
 
+def test_many_small_sources_come_near_their_targets(spark):
+    rows = [(i, f"s{i}", 12) for i in range(500)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    assert sum(r.taken for r in found) == 9000 and all(abs(r.taken - r.target) <= 1 for r in found)
+
+
 def test_block_quotas_follow_highest_quotients(spark):
     shards = [[50.0, 30.0, 20.5, 0.0, 7.1], [float(i * i + 3) * 40 for i in range(40)], [1.0] * 9]
     rows = [(s, f"{i:02}", t) for s, targets in enumerate(shards) for i, t in enumerate(targets)]
