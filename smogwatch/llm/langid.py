@@ -25,6 +25,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 SAMPLE_ROWS = 4000
 LANGUAGE_ROWS = 1000
+SALTS = 64
 DIMENSIONS = 16
 WINDOW = 256
 PASSAGE = 20 * WINDOW
@@ -98,17 +99,19 @@ def labelled_sample(documents: DataFrame, usable: Column, rows: int) -> list[tup
     """At most about `rows` labelled texts, the same in every run, spread evenly over the languages.
 
     Each language brings its texts of the least row hashes, LANGUAGE_ROWS at most, and languages take
-    turns until there are enough. Hashes are spread evenly, so the number of a language's texts tells
-    below which one there are enough, and only those are ranked. Texts are read once the greatest hash
-    to take is known for each language.
+    turns until there are enough. Only hashes are ranked, a language's first in SALTS parts and then the
+    least of these together. Texts are read once the greatest hash to take is known for each language.
     """
     # Ids are the only column that tells rows with equal texts apart.
     ranked = documents.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0)).select(
-        "text", "lang", F.shiftrightunsigned(F.xxhash64("doc_id"), 1).alias("rank"))
-    enough = ranked.groupBy("lang").agg((2.0 ** 63 * 2 * LANGUAGE_ROWS / F.count("*")).alias("enough"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank"))
-    chosen = ranked.select("lang", "rank").join(enough, "lang").where("rank < enough").select("lang", "rank").withColumn("place", place).where(F.col("place") <= LANGUAGE_ROWS).orderBy(
-        "place", "rank").limit(rows)
+        "text", "lang", F.xxhash64("doc_id").alias("rank"))
+
+    def least(hashes: DataFrame, *keys: str | Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("rank"))
+        return hashes.withColumn("place", place).where(F.col("place") <= LANGUAGE_ROWS)
+
+    parts = least(ranked.select("lang", "rank"), "lang", F.pmod("rank", F.lit(SALTS)))
+    chosen = least(parts, "lang").orderBy("place", "rank").limit(rows)
     greatest = chosen.groupBy("lang").agg(F.max("rank").alias("greatest"))
     # Training takes windows of texts, so a very long text brings a passage from anywhere in it.
     start = F.pmod("rank", F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1) + 1
