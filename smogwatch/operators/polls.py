@@ -31,18 +31,20 @@ BODY = T.StructType([
 ANY_LIST = T.StructType([T.StructField("list", T.ArrayType(T.StringType()))])
 
 
-def with_bodies(responses: DataFrame) -> DataFrame:
+def with_bodies(responses: DataFrame, schema: T.StructType = BODY, more: dict[str, Column] | None = None) -> DataFrame:
     """Add what successful responses hold: has_reading, first (the first air reading) and temp.
 
+    schema: what to read of a body, BODY at least. more: other values to take from `_body`, by name.
     Only lists without a typed element are read again, to see whether they have any at all."""
     body = F.when(F.coalesce(F.col("status_code") == 200, F.lit(True)), F.col("body"))
     is_air, found = F.col("endpoint") == "air", F.col("_body")["list"]
     anything = F.size(json_object(body, ANY_LIST)["list"]) > 0
-    return with_json_object(responses, "_body", body, BODY).select(
+    return with_json_object(responses, "_body", body, schema).select(
         *responses.columns,
         F.when(is_air, F.coalesce(F.when(F.size(found) > 0, F.lit(True)), anything, F.lit(False))).alias("has_reading"),
         F.when(is_air, F.get(found, F.lit(0))).alias("first"),
-        F.when(F.col("endpoint") == "weather", finite_or_null(F.col("_body")["main"]["temp"])).alias("temp"))
+        F.when(F.col("endpoint") == "weather", finite_or_null(F.col("_body")["main"]["temp"])).alias("temp"),
+        *[value.alias(name) for name, value in (more or {}).items()])
 
 
 def pair_responses(responses: DataFrame) -> DataFrame:
@@ -62,17 +64,19 @@ def pair_responses(responses: DataFrame) -> DataFrame:
         F.max("polled_at").alias("polled_at"))
 
 
-def classify_polls(responses: DataFrame) -> DataFrame:
-    """Per poll: the first reason it fails (NULL when accepted) and the decoded first reading.
+def classify_polls(responses: DataFrame, schema: T.StructType = BODY, more: dict[str, Column] | None = None) -> DataFrame:
+    """Per poll: the first reason it fails (NULL when accepted) and the decoded first reading, with
+    other values of its responses if `more` asks for them (see `with_bodies`).
 
     Bodies are decoded before the one shuffle, which carries a digest in their place. Rows that
     repeat a response have its digest; an endpoint with two digests has conflicting responses.
     """
     is_air, is_weather = F.col("endpoint") == "air", F.col("endpoint") == "weather"
-    decoded = with_bodies(responses).select(
+    decoded = with_bodies(responses, schema, more).select(
         *POLL_KEY, "endpoint", "polled_at", "status_code",
         F.struct("polled_at", "status_code", F.sha2("body", 256).alias("body")).alias("_digest"),
-        F.col("has_reading").alias("_has_reading"), F.col("first").alias("_first"), F.col("temp").alias("_temp"))
+        F.col("has_reading").alias("_has_reading"), F.col("first").alias("_first"), F.col("temp").alias("_temp"),
+        *(more or ()))
 
     def single(endpoint: Column) -> Column:
         digest = F.when(endpoint, F.col("_digest"))
@@ -84,7 +88,7 @@ def classify_polls(responses: DataFrame) -> DataFrame:
         F.max(F.when(is_air, F.col("status_code"))).alias("_air_status"),
         F.max(F.when(is_weather, F.col("status_code"))).alias("_weather_status"),
         F.max("_has_reading").alias("_has_reading"), F.max("_first").alias("_first"),
-        F.max("_temp").alias("_temp"))
+        F.max("_temp").alias("_temp"), *[F.max(name).alias(name) for name in more or ()])
     one_air, one_weather = F.col("_one_air"), F.col("_one_weather")
     reason = (F.when(one_air.isNull(), F.lit("missing_air"))
               .when(one_weather.isNull(), F.lit("missing_weather"))
@@ -95,17 +99,17 @@ def classify_polls(responses: DataFrame) -> DataFrame:
     return polls.select(
         *POLL_KEY, "polled_at", F.when(one_air, F.col("_air_status")).alias("air_status"),
         F.when(one_weather, F.col("_weather_status")).alias("weather_status"),
-        reason.alias("reason"), "_first", "_temp")
+        reason.alias("reason"), "_first", "_temp", *(more or ()))
 
 
-def accepted_polls(classified: DataFrame) -> DataFrame:
-    """One reading per accepted poll, from the first element of the air list."""
+def accepted_polls(classified: DataFrame, *more: str) -> DataFrame:
+    """One reading per accepted poll, from the first element of the air list. more: columns to keep."""
     first = F.col("_first")
     return classified.where(F.col("reason").isNull()).select(
         *POLL_KEY, F.col("polled_at").alias("timestamp"), F.col("_temp").alias("temperature"),
         first["main"]["aqi"].alias("aqi"),
         *[finite_or_null(first["components"][p]).alias(p) for p in POLLUTANTS],
-        first["dt"].alias("dt"))
+        first["dt"].alias("dt"), *more)
 
 
 def rejected_polls(classified: DataFrame) -> DataFrame:

@@ -66,18 +66,18 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
     return groups.select(utf8_text("value").alias("value"), "copies", "first_seen", "last_seen")
 
 
-def dedup_readings(readings: DataFrame) -> DataFrame:
+def dedup_readings(readings: DataFrame, *more: str) -> DataFrame:
     """One reading per group of copies (same city, time and eight measures, NULLs equal):
     the earliest-arriving copy (broker time, then partition, then offset), with the group size.
 
-    `readings` must carry received_at.
+    `readings` must carry received_at. more: other columns of that copy to keep.
     """
     keys = ["city", "timestamp", *MEASURES]
     first = (readings.groupBy(*keys)
-             .agg(F.min(F.struct("received_at", "partition", "offset")).alias("_first"),
+             .agg(F.min(F.struct("received_at", "partition", "offset", *more)).alias("_first"),
                   F.count(F.lit(1)).alias("copies")))
-    return first.select("_first.partition", "_first.offset", *keys, "copies").select(
-        *READING_COLUMNS, "copies")
+    return first.select("_first.partition", "_first.offset", *keys, "copies", *[f"_first.{c}" for c in more]).select(
+        *READING_COLUMNS, "copies", *more)
 
 
 def arrival_lateness(readings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogwatch.operators import analytics, polls, quality, readings, serving, stats, windows
+from smogwatch.operators import analytics, delays, polls, quality, readings, serving, stats, weather, windows
 from smogwatch.sources.tables import (
     read_cities,
     read_messages,
@@ -274,3 +274,13 @@ def hourly_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_24h_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.trailing_24h_means(_readings(spark, data_dir))
+
+
+def publication_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far 24-hour averages are off if published a given time after their window ends."""
+    return delays.publication_delay_report(_readings_ext(spark, data_dir))
+
+
+def weather_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How temperature, humidity, pressure and wind each go with air quality, per city."""
+    return weather.weather_impact(weather.polls_with_weather(read_poll_responses(spark, data_dir)))

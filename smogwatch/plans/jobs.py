@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smogwatch.model import READINGS, RESULTS_TABLE, STATS_TABLE, TOPIC
-from smogwatch.operators import forecast, history, polls, profiles, readings, serving, stats, windows
+from smogwatch.operators import cleaning, forecast, history, polls, profiles, readings, serving, stats, trends, windows
 from smogwatch.sources.storage import (
     TableTarget,
     job_dir,
@@ -197,3 +197,19 @@ def city_forecast(spark: SparkSession, data_dir: str, cut: dt.datetime = forecas
     base = _job_dir(spark, f"forecast-{cut:%Y%m%d%H%M%S}", data_dir, "air_messages")
     known = forecast.known_panes(readings.decoded_readings(read_messages(spark, data_dir)), int(cut.timestamp()))
     return forecast.hourly_forecasts(written(known, f"{base}/panes"), int(cut.timestamp()))
+
+
+def pollution_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-term trend of every measure per configured city, over its whole daily history."""
+    return trends.pollution_trends(city_history_report(spark, data_dir))
+
+
+def clean_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the topic's readings with repaired times, numbers and city names, each observation once.
+
+    Records that stay unusable are stored under `rejects` with their reason. A rerun replaces both.
+    """
+    base = _job_dir(spark, "clean_readings", data_dir, "air_messages", "cities")
+    repaired = written(cleaning.repaired_records(read_messages(spark, data_dir)), f"{base}/repaired")
+    written(cleaning.remaining_rejects(repaired), f"{base}/rejects")
+    return written(cleaning.clean_readings(repaired, read_cities(spark, data_dir)), f"{base}/readings")
