@@ -47,7 +47,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return surrogates.private_texts(table(spark, data_dir, "documents"))
+    return surrogates.private_texts(table(spark, data_dir, "documents"), surrogates.session_key(spark))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Replace personal data in texts by made-up data of the same kind.
 
-Found are e-mail addresses, phone and card numbers, IP addresses, credentials, and names after a
-form of address. Each is replaced by a surrogate that a secret key determines, so an entity has
+Found are e-mail addresses, phone, card, account and social security numbers, IP addresses,
+credentials, and names that follow a form of address or begin with a common given name. Each is replaced by a surrogate that a secret key determines, so an entity has
 the same surrogate wherever it occurs and in whatever notation, and nobody without the key can
-recompute it. Surrogates keep the kind and notation: digits, separators and letter case, a card's
-check digit, a name's script and, for given names, its gender.
+recompute it. Surrogates keep the kind and notation: digits, separators and letter case, a phone
+number's country, check digits of cards and accounts, a name's script and, for given names, its gender.
 
 All entities of a table are compared before any text changes: if two share a surrogate, or one's
 surrogate is another's real value, all but one of them get new ones until none clash. Few ever do,
@@ -14,25 +14,39 @@ and only texts that hold such entities are told about them.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterator
 from hashlib import blake2b
 from ipaddress import IPv6Address
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smogwatch.llm.store import stored
 from smogwatch.llm.words import slices
 
-#: Forms of address and the gender of the given name that follows.
+#: Forms of address and the gender of the given name that follows, if they tell it.
 TITLES = {
     "Mr": "m", "Mister": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Herrn": "m", "Frau": "f",
     "Monsieur": "m", "Madame": "f", "Mme": "f", "Mlle": "f", "Señor": "m", "Señora": "f", "Señorita": "f",
+    "Dr": "", "Doctor": "", "Prof": "", "Professor": "", "Doktor": "", "Docteur": "", "Doctora": "f",
     "господин": "m", "Господин": "m", "госпожа": "f", "Госпожа": "f",
 }
+#: Common given names by gender. With a family name after them they count without a form of address.
+GIVEN_NAMES = {name: gender for gender, names in {
+    "m": "Alexander Andreas Andrew Antonio Carlos Charles Christian Christopher Daniel David Edward Fernando Francisco "
+         "François Frank Friedrich George Hans Heinrich Henri Jacques James Javier Jean Johannes John Jorge José Joseph "
+         "Juan Jürgen Karl Kevin Klaus Luis Manuel Mark Martin Matthew Michael Miguel Nicolas Patrick Paul Pedro Peter "
+         "Philippe Pierre Richard Robert Stefan Steven Thomas Walter William Wolfgang "
+         "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
+    "f": "Alice Amanda Andrea Angela Anna Anne Barbara Brigitte Carmen Catherine Christine Claudia Cristina Deborah "
+         "Elena Elisabeth Elizabeth Emily Emma Françoise Gabriele Hannah Helen Ingrid Isabelle Jennifer Jessica Julia "
+         "Karen Katharina Laura Linda Lisa Lucía Margaret Maria María Marie Mary Monika Nathalie Nicole Olivia Patricia "
+         "Pilar Rachel Rosa Sabine Sandra Sarah Sophie Stephanie Susan Susanne Ursula "
+         "Анна Елена Екатерина Ирина Мария Наталья Ольга Светлана Татьяна"}.items() for name in names.split()}
 #: Syllables and endings that surrogate names are made of, by script.
 SYLLABLES = {
     "latin": "ba be bi bo da de di do fa fe ga go ha he ka ke ki ko la le li lo ma me mi mo na ne ni no "
@@ -55,6 +69,12 @@ NATIONAL = "|".join([
     r"8[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]\d\d[ -]\d\d",
     r"[679]\d\d(?: \d\d){3}", r"(?<!\d[ .,])[679]\d\d \d{3} \d{3}(?![ .,]\d)",
 ])
+#: Countries' phone codes of two digits. Those that begin with 1 or 7 have one digit, all others three.
+PHONE_CODES = ("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 "
+               "60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98").split()
+#: How keys of well-known services begin, and what follows.
+SERVICE_KEYS = (r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{20,}|glpat-[\w-]{20,}"
+                r"|xox[abprs]-[\w-]{10,}|AIza[\w-]{35}|sk-[\w-]{20,}")
 HEX = "[0-9A-Fa-f]{1,4}"
 IP6 = "|".join([
     rf"(?:{HEX}:){{6}}(?:{HEX}:{HEX}|(?:{OCTET}\.){{3}}{OCTET})",
@@ -63,7 +83,9 @@ IP6 = "|".join([
 ])
 PATTERN = re.compile("|".join([
     r"(?P<email>[A-Za-z0-9][\w.%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})",
-    r"(?P<key>\bAKIA[0-9A-Z]{16}\b)",
+    rf"(?P<key>\b(?:{SERVICE_KEYS})(?![\w-]))",
+    r"(?P<iban>\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)",
+    r"(?P<ssn>(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-]))",
     r"(?i:password|passwd|secret|token|api_?key)[\"']?\s*[=:]\s*(?P<quote>[\"'])?"
     r"(?P<secret>(?(quote)(?:(?!(?P=quote))[^\r\n]){8,}(?=(?P=quote))|\S{8,}))",
     r"(?P<phone>(?<![\w+])(?:(?:\+1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}"
@@ -73,10 +95,14 @@ PATTERN = re.compile("|".join([
     rf"(?P<ip>(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d))",
     r"(?P<card>(?<![\d.])(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d))",
     rf"\b(?P<title>{'|'.join(TITLES)})\.? (?P<name>{NAME}(?: {NAME})?)",
+    rf"\b(?P<full>{NAME} {NAME})\b",
 ]))
+#: In a sentence, an ordinary word may follow these and a colon.
+ORDINARY = re.compile(r"(?i:secret|token): [^\W\d_]+")
 #: A text without any of these holds nothing to replace: whatever PATTERN finds has one of them.
 HINT = "|".join([
-    r"@|\p{Nd}{3}|\p{Nd}\.\p{Nd}|\+[2-9]|\p{Nd}[ -]\p{Nd}{2}[ -]|:[0-9A-Fa-f]{0,4}:|AKIA|(?i:password|passwd|secret|token|api_?key)", *(rf"{t}\.? " for t in TITLES)])
+    r"@|\p{Nd}{3}|\p{Nd}\.\p{Nd}|\+[2-9]|\p{Nd}[ -]\p{Nd}{2}[ -]|:[0-9A-Fa-f]{0,4}:|AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|AIza|sk-",
+    "(?i:password|passwd|secret|token|api_?key)", *(rf"{t}\.? " for t in TITLES), *(f"{n} " for n in GIVEN_NAMES)])
 
 
 def passes_luhn(digits: str) -> bool:
@@ -84,6 +110,22 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def passes_mod97(account: str) -> bool:
+    """Whether an international account number has the right check digits."""
+    return len(account) >= 15 and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def own_digits(phone: str) -> str:
+    """A phone number without its country's code and the digit dialled before area codes, so that it is the
+    same in national and international notation."""
+    digits = re.sub(r"\D", "", phone)
+    if phone.startswith("+"):
+        digits = digits[1 if digits[0] in "17" else 2 if digits[:2] in PHONE_CODES else 3:]
+    elif len(digits) == 11 and digits[0] in "18":
+        digits = digits[1:]
+    return digits.removeprefix("0")
+
+
 def same_address(value: str) -> str:
     """One notation for all of an IPv6 address."""
     try:
@@ -101,24 +143,38 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
 
     Names found after a form of address also count where they stand alone in the same text.
     """
-    found, names = [], {}
-    for m in PATTERN.finditer(text):
-        kind = m.lastgroup
-        if kind == "name":
-            parts = m["name"].split(" ")
-            at = m.start("name")
+    found, names, after = [], {}, 0
+    while m := PATTERN.search(text, after):
+        kind, after = m.lastgroup, m.end()
+        if kind in ("name", "full"):
+            parts = m[kind].split(" ")
+            if kind == "full" and parts[0] not in GIVEN_NAMES:
+                after = m.start() + len(parts[0])
+                continue
+            gender = kind == "name" and TITLES[m["title"]] or GIVEN_NAMES.get(parts[0], "f" if parts[0][-1] == "a" else "m")
+            at = m.start(kind)
             for i, part in enumerate(parts):
-                role = TITLES[m["title"]] if i < len(parts) - 1 else "family"
-                role = names.setdefault(part, role)
+                role = names.setdefault(part, gender if i < len(parts) - 1 else "family")
                 found.append((at, at + len(part), role, part.lower()))
                 at += len(part) + 1
             continue
         value = m[kind]
-        if kind in ("phone", "card"):
+        if kind == "iban":  # words in capitals may follow it
+            while value and not passes_mod97(value.replace(" ", "")):
+                value = value.rpartition(" ")[0]
+            after = m.start() + (len(value) or 4)
+            if value:
+                found.append((m.start(), after, kind, value.replace(" ", "")))
+            continue
+        if kind == "phone":
+            value = own_digits(value)
+        if kind in ("card", "ssn"):
             value = re.sub(r"\D", "", value)
             if kind == "card" and not passes_luhn(value):
                 continue
         if kind == "secret":  # marks around it belong to the sentence
+            if ORDINARY.fullmatch(m[0]) and re.match(r" [^\W\d_]", text[m.end():m.end() + 2]):
+                continue
             value = value.strip("\"'.,;)]}>")
             start = text.index(value, m.start(kind))
             if value:
@@ -171,10 +227,13 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         name, _, domain = value.partition("@")
         host = Draw(key, "domain", domain)
         return f"{draw.alike(name + more)}@{host.alike('xxxxxx')}.example.org"
-    if kind == "phone" and value[0] == "0":  # no area code begins with a second 0
-        return "00" + draw.alike(value[2:])
-    if kind == "phone":  # area codes never begin with 0 or 1
-        return value[:-10] + draw.pick("01") + draw.alike(value[-10:][1:])
+    if kind == "phone":  # no area code begins with 0, in any country
+        return "0" + draw.alike(value[1:])
+    if kind == "ssn":  # such groups are never given out after a 9
+        return "9" + draw.alike(value[1:3]) + draw.pick("01234") + draw.alike(value[4:])
+    if kind == "iban":
+        body = draw.alike(value[4:])
+        return next(new for n in range(2, 99) if passes_mod97(new := f"{value[:2]}{n:02}{body}"))
     if kind == "card":
         body = value[0] + draw.alike(value[1:-1])
         return next(body + d for d in "0123456789" if passes_luhn(body + d))
@@ -195,9 +254,12 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
 def in_notation(kind: str, original: str, value: str) -> str:
     """Write a surrogate the way the original was written."""
-    if kind in ("phone", "card"):
-        digits = iter(value)
-        return "".join(next(digits) if c.isdigit() else c for c in original)
+    if kind in ("phone", "card", "ssn", "iban"):
+        places = [i for i, c in enumerate(original) if (c.isalnum() if kind == "iban" else c.isdigit())]
+        new = list(original)
+        for i, c in zip(places[-len(value):], value):  # what stands before a phone number's own digits stays
+            new[i] = c
+        return "".join(new)
     if kind in ("m", "f", "family"):
         return value.upper() if original.isupper() else value.capitalize()
     return value.upper() if kind in ("email", "ip6") and original.isupper() else value
@@ -298,9 +360,15 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         *(F.col(f"d.`{c}`") for c in names), "attempts").mapInArrow(run, schema)
 
 
-DEFAULT_KEY = "surrogates"
+#: Setting of a session that holds the key; Spark hides the values of settings with such names.
+KEY_SETTING = "spark.smogwatch.surrogates.secret"
+
+
+def session_key(spark: SparkSession) -> str:
+    """The session's key. Without one each call draws a new key, which nobody can use again."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
-def private_texts(documents: DataFrame) -> DataFrame:
+def private_texts(documents: DataFrame, key: str) -> DataFrame:
     """doc_id, text with surrogates, and n_entities of a whole table."""
-    return replace_personal_data(documents.select("doc_id", "text"), DEFAULT_KEY)
+    return replace_personal_data(documents.select("doc_id", "text"), key)
