@@ -185,3 +185,13 @@ def test_pipeline_stages(spark):
         assert 101 not in ids and (100 not in ids or name == "quality")
     last = corpus_pipeline.encode(spark, docs, "")
     assert last.count() == docs.count() and last.where(F.size("ids") != F.col("n_tokens")).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    prose = [" ".join(f"{w}{i}" for w in "the quick brown fox jumps over a lazy dog near the river bank today".split()) for i in range(4)]
+    rows = [(1, prose[0]), (1, prose[1]), (1, prose[1]), (2, prose[1]), (None, prose[2]), (None, prose[2]), (None, prose[0]), (3, prose[3])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in found.collect()) == Counter(
+        [(1, prose[0]), (1, prose[1]), (None, prose[2]), (3, prose[3])])
