@@ -23,19 +23,20 @@ def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the least id.
+    """Keep one document of each group of near copies: that with the least id, then the least text hash.
 
-    Rows that repeat an id count as one document. Rows without an id can't be told apart and stay.
+    Different texts that share an id count as different documents. Documents without an id come last.
     """
-    docs = docs.select(COLUMNS)
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(COLUMNS).unionAll(
-        docs.where("doc_id IS NULL"))
+    row = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    docs = docs.select(*COLUMNS, row.alias("_row"))
+    first = simhash.near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text")).where(
+        "doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.join(first, "_row").dropDuplicates(["_row"]).select(COLUMNS)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data; n_chars follows the new text."""
-    hidden = surrogates.replace_personal_data(docs.select(COLUMNS), surrogates.DEFAULT_KEY)
+    hidden = surrogates.replace_personal_data(docs.select(COLUMNS), surrogates.session_key(spark))
     return hidden.withColumn("n_chars", F.when(F.col("n_entities") > 0, F.length("text").cast("long")).otherwise(
         F.col("n_chars"))).select(COLUMNS)
 
