@@ -38,6 +38,20 @@ def test_merge_writes_only_touched_buckets(spark, scratch):
     assert sorted((str(r.bucket), r.version) for r in stored) == [("0", 1), ("0", 2), ("0", 3), ("1", 1)]
 
 
+def test_merge_sends_no_table_of_keys_to_every_task(spark, scratch):
+    rows = spark.range(1_000_000).withColumn("value", F.lit("a"))
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "1g", "spark.sql.maxBroadcastTableSize": "20m"}
+    before = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, value in limits.items():
+            spark.conf.set(key, value)
+        for _ in range(2):
+            assert merge_snapshot(spark, f"{scratch}/table", rows, ["id"]).count() == 1_000_000
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_window_medians_are_close_to_the_middle_rank(spark):
     values = [(i * 7919) % 10_007 / 10 for i in range(10_007)]
     rows = [("X", START + i % 7200, v, None) for i, v in enumerate(values)] + [("Y", START, None, 1)]
