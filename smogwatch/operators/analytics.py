@@ -133,12 +133,13 @@ def aqi_episodes(readings: DataFrame, limit: int = HIGH_AQI) -> DataFrame:
 def reading_anomalies(readings: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Readings whose value lies at least `threshold` sample deviations from its city's mean.
 
-    A city's means and deviations are one row, joined to each reading before it is unpivoted.
+    A city's means and deviations are one row, joined to each reading before it is unpivoted. These
+    few rows go to every task; the readings stay where they are.
     """
     moments = readings.groupBy("city").agg(
         *[F.avg(m).alias(f"_mean_{m}") for m in MEASURES],
         *[F.when(F.count(m) >= 2, F.stddev_samp(m)).alias(f"_sd_{m}") for m in MEASURES])
-    scored = readings.join(moments, "city").select(
+    scored = readings.join(F.broadcast(moments), "city").select(
         "partition", "offset", "city", "timestamp", _stack([(m, {
             "value": F.col(m).cast("double"),
             "z": F.when(F.col(f"_sd_{m}") > 0, (F.col(m) - F.col(f"_mean_{m}")) / F.col(f"_sd_{m}")),

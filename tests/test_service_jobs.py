@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from smogwatch.model import MEASURES, TABLE_SCHEMAS
 from smogwatch.operators import analytics, history, windows
-from smogwatch.plans import jobs
+from smogwatch.plans import batch, jobs
 from smogwatch.sources.storage import merge_snapshot
 from smogwatch.streaming import jobs as streams
 
@@ -52,6 +52,11 @@ def test_merge_sends_no_table_of_keys_to_every_task(spark, scratch):
             spark.conf.set(key, value)
 
 
+def test_anomalies_send_only_city_means_to_every_task(spark, tiny_dir):
+    plan = batch.reading_anomalies(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_window_medians_are_close_to_the_middle_rank(spark):
     values = [(i * 7919) % 10_007 / 10 for i in range(10_007)]
     rows = [("X", START + i % 7200, v, None) for i, v in enumerate(values)] + [("Y", START, None, 1)]
