@@ -1,14 +1,16 @@
 """Continuous poll ingestion over the response landing table read as a stream.
 
 A poll's two responses may land in different triggers, and rows may land twice. Each response
-is decoded by Spark (JSON bodies, list size, first reading) before it reaches the state; the
-per-poll state, kept by `applyInPandasWithState` and keyed by (poll_id, city), only remembers
-the poll's distinct responses and whether it was already decided. A poll is published once,
-when it first becomes complete and accepted; repeats that arrive later are ignored. Once a
-poll is decided its state shrinks to the digests of its responses. By default nothing is
-evicted, so a repeat or a missing half landing any time later is still handled exactly; with a
-`retention` watermark, polls leave the state once the watermark passes their retention, which
-bounds the state at the price of dropping responses that land later than that.
+is decoded by Spark (JSON bodies, list size, first reading) before it reaches the state, which is
+one aggregate per (poll_id, city): hashes that tell whether an endpoint gave different responses,
+the reading's values, and the first and last trigger that brought a response of each endpoint. A
+poll is published by the trigger that completes it, if it is accepted then; repeats that arrive
+later are ignored. Nothing is evicted, so a repeat or a missing half landing any time later is
+still handled exactly.
+
+With a `retention`, polls leave the state once the watermark passes their retention, which bounds
+the state at the price of dropping responses that land later than that. Only a state with timeouts
+can do this, so `applyInPandasWithState` keeps it, at a higher cost per poll.
 
 A response that makes an already published poll conflicting cannot unpublish it; the batch
 job, which sees all responses at once, rejects such a poll.
@@ -20,7 +22,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -89,7 +91,7 @@ def _decide(responses: list[dict]) -> tuple[str, dict | None]:
 
 
 def _poll_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-                retention: int | None = None) -> Iterator[pd.DataFrame]:
+                retention: int) -> Iterator[pd.DataFrame]:
     poll_id, city = key
     if state.hasTimedOut:
         state.remove()
@@ -113,28 +115,57 @@ def _poll_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
     kept = seen if decided == "pending" else [
         {"digest": r["digest"], "polled_at": r["polled_at"]} for r in seen]
     state.update((decided, json.dumps(kept)))
-    if retention is not None:
-        latest = max(r["polled_at"] for r in seen)
-        state.setTimeoutTimestamp(max((latest + retention) * 1000,
-                                      state.getCurrentWatermarkMs() + 1))
+    latest = max(r["polled_at"] for r in seen)
+    state.setTimeoutTimestamp(max((latest + retention) * 1000, state.getCurrentWatermarkMs() + 1))
     if out is not None:
         yield out.astype({"poll_id": "int64", "timestamp": "int64"})
 
 
+def newly_accepted(decoded: DataFrame) -> DataFrame:
+    """Accepted polls of a stream of decoded responses, each emitted by the trigger that completes it.
+
+    The current time is one value throughout a trigger and tells triggers apart. An endpoint had
+    responded before if its first or last trigger isn't this one, even if the clock was set back.
+    """
+    now = F.current_timestamp()
+
+    def range_of(endpoint: str, name: str, value: Column) -> list[Column]:
+        side = F.when(F.col("endpoint") == endpoint, value)
+        return [F.min(side).alias(f"_{endpoint}_{name}_min"), F.max(side).alias(f"_{endpoint}_{name}_max")]
+
+    def one_response(endpoint: str) -> Column:
+        return F.col(f"_{endpoint}_hash_min") == F.col(f"_{endpoint}_hash_max")
+
+    def responded_before(endpoint: str) -> Column:
+        return (F.col(f"_{endpoint}_trigger_min") != now) | (F.col(f"_{endpoint}_trigger_max") != now)
+
+    answers = decoded.where(F.col("endpoint").isin("air", "weather")).withColumn("_trigger", now)
+    polls = answers.groupBy("poll_id", "city").agg(
+        *[column for endpoint in ("air", "weather")
+          for name, value in (("hash", F.xxhash64("digest")), ("trigger", F.col("_trigger")))
+          for column in range_of(endpoint, name, value)],
+        F.min(F.coalesce(F.col("status_code") == 200, F.lit(False))).alias("_succeeded"),
+        F.max("has_reading").alias("_has_reading"), F.max("polled_at").alias("timestamp"),
+        *[F.max(c).alias(c) for c in ("temperature", "aqi", *POLLUTANTS, "dt")])
+    return polls.where(
+        one_response("air") & one_response("weather") & F.col("_succeeded") & F.col("_has_reading")
+        & ~(responded_before("air") & responded_before("weather"))).select(ACCEPTED.fieldNames())
+
+
 def accepted_poll_stream(responses: DataFrame, retention: int | None = None) -> DataFrame:
     """Accepted polls, each emitted once, from a stream of landed responses.
 
-    retention: seconds for which a poll's responses may follow its latest one; None keeps all."""
+    retention: seconds for which a poll's responses may follow its latest one; None keeps all. The
+    stream is written in output mode `append` with a retention and `update` without."""
     decoded = decode_responses(responses)
-    timeout, step = GroupStateTimeout.NoTimeout, _poll_state
-    if retention is not None:
-        decoded = decoded.withWatermark("event_time", f"{retention} seconds")
-        timeout = GroupStateTimeout.EventTimeTimeout
+    if retention is None:
+        return newly_accepted(decoded)
+
+    def step(key, batches, state):
+        return _poll_state(key, batches, state, retention)
 
-        def step(key, batches, state):
-            return _poll_state(key, batches, state, retention)
-    return decoded.groupBy("poll_id", "city").applyInPandasWithState(
-        step, ACCEPTED, POLL_STATE, "append", timeout)
+    return decoded.withWatermark("event_time", f"{retention} seconds").groupBy("poll_id", "city").applyInPandasWithState(
+        step, ACCEPTED, POLL_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def stream_poll_ingest(spark: SparkSession, data_dir: str,
@@ -156,5 +187,5 @@ def stream_poll_ingest(spark: SparkSession, data_dir: str,
         finally:
             df.unpersist()
 
-    run_stream(accepted.writeStream.foreachBatch(publish), f"{base}/checkpoint", trigger)
+    run_stream(accepted.writeStream.outputMode("update").foreachBatch(publish), f"{base}/checkpoint", trigger)
     return read_batches(spark, rows_path, with_batch_id(ACCEPTED)).select(*ACCEPTED_COLUMNS)

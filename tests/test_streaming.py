@@ -3,18 +3,21 @@ resumes without losing or repeating a record."""
 
 from __future__ import annotations
 
+import json
 import os
+from time import sleep
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from smogwatch.model import TABLE_SCHEMAS
 from smogwatch.operators import stats, windows
 from smogwatch.operators.polls import ingest_polls
 from smogwatch.operators.readings import flatten_readings
 from smogwatch.sources.tables import read_messages, read_poll_responses
 from smogwatch.streaming import jobs
-from smogwatch.streaming.polls import stream_poll_ingest
+from smogwatch.streaming.polls import accepted_poll_stream, stream_poll_ingest
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -89,6 +92,30 @@ def test_poll_stream_publishes_the_batch_polls_once(spark, landed):
     assert_same_rows(spark_rows(got), spark_rows(batch), ["poll_id", "city"])
 
 
+def test_polls_are_published_by_the_trigger_that_completes_them(spark, scratch):
+    """Made-up responses: halves in different triggers, repeats, and conflicts before and after publishing."""
+    def air(poll, aqi=2):
+        return poll, "X", 100 + poll, "air", 200, json.dumps({"list": [{"main": {"aqi": aqi}, "components": {"co": 1.5}, "dt": 7}]})
+
+    def weather(poll, temperature=3.5, status=200):
+        return poll, "X", 200 + poll, "weather", status, json.dumps({"main": {"temp": temperature}})
+
+    triggers = [[air(1), air(2), weather(2), air(3), air(3, 4), weather(3), air(5)],
+                [weather(1), air(2), weather(2), air(3), weather(4), weather(5, status=500)],
+                [air(1), weather(1), air(2, 5), weather(5), air(6), weather(6)]]
+    schema = TABLE_SCHEMAS["poll_responses"]
+    names = ["poll_id", "city", "polled_at", "endpoint", "status_code", "body"]
+    folder = f"{scratch}/poll_responses.parquet"
+    for rows in triggers:
+        spark.createDataFrame(rows, names).select([F.col(f.name).cast(f.dataType) for f in schema]).coalesce(1).write.mode(
+            "append").parquet(folder)
+        sleep(1.1)  # files are read in the order of their times
+    source = stream(spark, scratch, "poll_responses")
+    assert "Python" not in accepted_poll_stream(source)._jdf.queryExecution().analyzed().toString()
+    got = stream_poll_ingest(spark, scratch, source).select("poll_id", "timestamp", "temperature", "aqi", "co", "dt")
+    assert sorted(map(tuple, got.collect())) == [(p, 200 + p, 3.5, 2, 1.5, 7) for p in (1, 2, 6)]
+
+
 def test_high_aqi_alerts_once_per_reading(spark, landed):
     got = jobs.stream_high_aqi_alerts(spark, landed, source=stream(spark, landed, "air_messages"))
     exp = flatten_readings(read_messages(spark, landed)).where(F.col("aqi") >= 4).count()
