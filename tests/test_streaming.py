@@ -78,6 +78,15 @@ def test_reading_stats_restart_adds_nothing(spark, landed):
     assert again.select("partition", "offset").distinct().count() == n
 
 
+def test_reading_stats_keep_no_decoded_records(spark, tiny_dir, monkeypatch):
+    def persist(frame, *level):
+        raise AssertionError("decoded records are larger than the topic")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    got = jobs.stream_reading_stats(spark, tiny_dir)
+    assert got.count() == flatten_readings(read_messages(spark, tiny_dir)).count()
+
+
 def test_raw_archive_holds_each_record_once(spark, landed):
     a = jobs.stream_raw_archive(spark, landed, stream(spark, landed, "air_messages"))
     b = jobs.stream_raw_archive(spark, landed, stream(spark, landed, "air_messages"))
