@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from smogwatch.functions.columns import epoch_to_timestamp, floor_to, safe_corr
 from smogwatch.model import HIGH_AQI, MEASURES, POLLUTANTS, READING_COLUMNS
 from smogwatch.operators.ordering import ordered_index, with_next
+from smogwatch.sources.storage import shared_root
 
 HOUR = 3600
 DAY = 86400
@@ -292,26 +293,23 @@ def city_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 7,
 
     A city's profile is the mean of each chosen measure per UTC hour of day (24 values per
     measure), standardised across cities; hours without values take the city's overall mean.
+    Profiles, one row per city, are computed once and kept, because clustering reads them often.
     Output: city, cluster, readings, and the distance to the cluster centre.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    with_hour = readings.withColumn("_hour", hour_of_day("timestamp"))
-    hourly = with_hour.groupBy("city").pivot("_hour", list(range(24))).agg(
-        *[F.avg(m).alias(m) for m in measures])
-    overall = readings.groupBy("city").agg(
-        F.count(F.lit(1)).alias("readings"), *[F.avg(m).alias(f"_all_{m}") for m in measures])
-    feats = hourly.join(overall, "city")
-    names = []
-    for h in range(24):
-        for m in measures:
-            col = f"{h}_{m}" if len(measures) > 1 else str(h)
-            name = f"f_{m}_{h}"
-            feats = feats.withColumn(name, F.coalesce(F.col(f"`{col}`"), F.col(f"_all_{m}"),
-                                                      F.lit(0.0)))
-            names.append(name)
+    hourly = readings.groupBy("city", hour_of_day("timestamp").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_readings"), *[F.avg(m).alias(m) for m in measures],
+        *[F.sum(m).alias(f"_sum_{m}") for m in measures], *[F.count(m).alias(f"_count_{m}") for m in measures])
+    profiles = {f"f_{m}_{h}": F.coalesce(
+        F.max(F.when(F.col("_hour") == h, F.col(m))),
+        F.try_divide(F.sum(f"_sum_{m}"), F.sum(f"_count_{m}")), F.lit(0.0)) for h in range(24) for m in measures}
+    names = list(profiles)
+    shared_root(readings.sparkSession)
+    feats = hourly.groupBy("city").agg(
+        F.sum("_readings").alias("readings"), *[mean.alias(name) for name, mean in profiles.items()]).checkpoint()
     vec = VectorAssembler(inputCols=names, outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True,
                             withStd=True).fit(vec).transform(vec)

@@ -57,6 +57,13 @@ def test_anomalies_send_only_city_means_to_every_task(spark, tiny_dir):
     assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "BuildLeft" not in plan
 
 
+def test_city_clusters_read_the_readings_once(spark, tiny_dir):
+    found = batch.city_profile_clusters(spark, tiny_dir)
+    assert "air_messages" not in found._jdf.queryExecution().executedPlan().toString()
+    counts = batch.flatten_readings(spark, tiny_dir).groupBy("city").count()
+    assert sorted((r.city, r.readings) for r in found.collect()) == sorted(map(tuple, counts.collect()))
+
+
 def test_window_medians_are_close_to_the_middle_rank(spark):
     values = [(i * 7919) % 10_007 / 10 for i in range(10_007)]
     rows = [("X", START + i % 7200, v, None) for i, v in enumerate(values)] + [("Y", START, None, 1)]
