@@ -37,7 +37,8 @@ FLIPS = np.concatenate([
     np.array([BITS[i] | BITS[j] for half in (range(32), range(32, 64))
               for i, j in combinations(half, 2)], np.uint64)])
 NEAR = 1 + len(BITS)  # the first flips: none and single bits
-PART_VALUES = 3_000_000
+PART_VALUES = 1_000_000  # a task may get several parts, and holds them all at once
+EMITTING = 1024  # fingerprints whose surroundings are held together
 
 
 def text_fingerprints(column: pa.Array, shingle: int) -> np.ndarray:
@@ -120,15 +121,15 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all fingerprints at most three bits apart, not every pair.
 
     `prints` holds distinct fingerprints. Emitted values travel in packets, one for each part of
-    the value space and batch; a part is sized to a few hundred megabytes of a task's memory.
+    the value space and batch; a part is sized to some fifty megabytes of a task's memory.
     """
     parts = max(1, -(-prints.count() * len(FLIPS) // 2 // PART_VALUES))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(0).to_numpy().view(np.uint64)
-            for low in range(0, len(column), 2048):
-                values, flips = surroundings(column[low:low + 2048])
+            for low in range(0, len(column), EMITTING):
+                values, flips = surroundings(column[low:low + EMITTING])
                 part = (mixed(values) % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part.astype(np.uint16) if parts < 1 << 16 else part, kind="stable")
                 cuts = np.searchsorted(part[order], np.arange(parts + 1))
