op10_near_copies: hash around only those fingerprints that may have near copies

Symptom: finding near copies in 0.51 GB of documents shuffled 1,128 MB, over twice the input.
Evidence: 1,109 MB of it were the values around all 235,850 distinct fingerprints, 64 or 1,057 for each, though most texts have no near copy.
Fix: fingerprints that agree with no other one in three of six blocks of bits can't have one within three bits, so they emit no values. The others are hashed around and linked as before.
Effect: at 0.6 GB of input CPU 336 -> 282 s, shuffle 1.66 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1820 -> 1290 s, shuffle 19.13 -> 2.23 GB, spill 18.11 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 52 -> 25 s, peak JVM execution memory of a task 914 -> 269 MB; with hot keys, at 0.6 GB of input CPU 267 -> 239 s, shuffle 1.30 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -11,6 +11,10 @@ What is emitted follows from two observations. Fingerprints one or three bits ap
 parity of their set bits, so only those with even parity need to reach two bits far. And of
 three differing bits two lie in the same half of the fingerprint, so both far bits may be taken
 from one half: 992 values instead of 2,016.
+
+Most texts have no near copy, and values around their fingerprints would travel for nothing. So
+only fingerprints emit that agree with another one in three of six blocks of bits: any three
+differing bits leave three blocks untouched.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogwatch.llm.components import connected_components, local_stars
@@ -37,6 +41,7 @@ FLIPS = np.concatenate([
     np.array([BITS[i] | BITS[j] for half in (range(32), range(32, 64))
               for i, j in combinations(half, 2)], np.uint64)])
 NEAR = 1 + len(BITS)  # the first flips: none and single bits
+BLOCKS = np.array([block.sum() for block in np.array_split(BITS, 2 * MOST_BITS)], np.uint64)
 PART_VALUES = 1_000_000  # a task may get several parts, and holds them all at once
 EMITTING = 1024  # fingerprints whose surroundings are held together
 
@@ -85,6 +90,20 @@ def fingerprints(documents: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFram
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def with_shared_blocks(prints: DataFrame) -> DataFrame:
+    """Those of the distinct fingerprints that may have another one at most three bits away.
+
+    They agree with another one in half of the blocks. Each fingerprint is compared by every choice
+    of blocks, as a row of its own; rows that agree are counted, never paired. One with two blocks
+    of zeros agrees with itself and stays, which only costs its values.
+    """
+    masks = np.array([sum(chosen) for chosen in combinations(BLOCKS, MOST_BITS)], np.uint64).view(np.int64)
+    rows = prints.select("fingerprint", F.explode(F.array(*[
+        F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks.tolist()])).alias("shared"))
+    return rows.withColumn("alike", F.count("*").over(Window.partitionBy("shared"))).where(
+        "alike > 1").select("fingerprint").distinct()
+
+
 def surroundings(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All values that the fingerprints emit, and which of FLIPS leads to each."""
     odd = (np.bitwise_count(prints) & 1).astype(bool)
@@ -123,6 +142,7 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     `prints` holds distinct fingerprints. Emitted values travel in packets, one for each part of
     the value space and batch; a part is sized to some fifty megabytes of a task's memory.
     """
+    prints = stored(with_shared_blocks(prints), "shared-blocks")
     parts = max(1, -(-prints.count() * len(FLIPS) // 2 // PART_VALUES))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +180,9 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
         if packets:
             yield links(packets)
 
-    return (prints.mapInArrow(emit, "part long, emitted binary, flips binary")
+    # What a fingerprint emits is hundreds of times its own size, so few of them keep a task busy.
+    return (prints.repartition(parts, "fingerprint")
+            .mapInArrow(emit, "part long, emitted binary, flips binary")
             .repartition(parts, "part").sortWithinPartitions("part")
             .mapInArrow(meet, "a long, b long"))
 
