@@ -63,7 +63,9 @@ def store_run_results(spark: SparkSession, base: str, results: TableTarget) -> N
     panes = windows.pane_sums(readings.flatten_readings(spark.createDataFrame([], TOPIC_RECORDS))).schema
     stored = read_runs(spark, f"{base}/panes", panes, finished_runs(spark, f"{base}/ledger"))
     sums = windows.sums_of_panes(stored, windows.WINDOW_SECONDS, windows.SLIDE_SECONDS, F.max("run").alias("last_run"))
-    averages = windows.averages(sums, windows.WINDOW_SECONDS, "last_run")
+    # Every window has a last run. Asking for it lets both sides of the join in enrich_windows need the
+    # same columns, so that they share one reading of the panes and one shuffle.
+    averages = windows.averages(sums, windows.WINDOW_SECONDS, "last_run").where(F.col("last_run").isNotNull())
     write_table(windows.enrich_windows(averages, windows.WINDOW_LIMITS, "last_run"), results)
 
 

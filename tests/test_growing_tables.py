@@ -87,6 +87,24 @@ def test_incremental_results_equal_one_run(spark, scratch, monkeypatch):
         enriched(spark, spark.read.parquet(f"{scratch}/air_messages.parquet")), "city", "window_start")
 
 
+def test_results_read_the_panes_once(spark, scratch, monkeypatch):
+    records, results = topic(spark, stretches()), []
+    records = records.unionAll(records.where("offset % 3 = 0"))  # repeated records count each time
+    for until in [*SPLITS, None]:
+        scheduled.take_in_records(records, scratch, until)
+    monkeypatch.setattr(scheduled, "write_table", lambda frame, target: results.append(frame))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows what is shared only after it ran
+    try:
+        scheduled.store_run_results(spark, scratch, None)
+        plan = results[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan") == plan.count("ReusedExchange") == 1
+    assert as_rows(results[0].drop("last_run"), "city", "window_start") == as_rows(
+        enriched(spark, records), "city", "window_start")
+
+
 def test_polls_are_published_once(spark, scratch, monkeypatch):
     def response(poll, hours, endpoint, body):
         return (poll, "X", int(START.timestamp()) + 3600 * hours, endpoint, 200, json.dumps(body))
