@@ -139,10 +139,12 @@ def enrich_windows(windows: DataFrame,
     """Attach to every window its city's correlations and threshold temperatures. more: columns to keep.
 
     A city's statistics are one row, joined back to its windows. Both sides of the join share the
-    shuffle that sums the windows, so the readings are read once. Windows without a city are dropped.
+    shuffle that sums the windows, so the readings are read once. The statistics go to every task, as
+    there are no more of them than cities, and the windows stay where they are. Windows without a city
+    are dropped.
     """
     windows = windows.where(F.col("city").isNotNull())
-    return windows.join(city_window_summary(windows, limits), "city").select(
+    return windows.join(F.broadcast(city_window_summary(windows, limits)), "city").select(
         *WINDOW_COLUMNS, *CORRELATION_COLUMNS, *[name for _, _, name in limits], *more)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from smogwatch.model import READINGS
+from smogwatch.model import MEASURES, READINGS
 from smogwatch.operators import analytics, stats, windows
 
 # Two made-up readings of one city, one hour apart.
@@ -132,3 +134,17 @@ def test_earliest_of_equally_polluted_hours_is_the_peak(spark):
     rows = [(0, i, "A", 3600 * hour, 1.0, 1, *[0.1 * (p + 1) for p in range(6)])
             for i, hour in enumerate(h for h in range(24) for _ in range(h % 5 + 1))]
     assert {r.peak_hour for r in analytics.peak_pollution_hours(spark.createDataFrame(rows, READINGS)).collect()} == {0}
+
+
+def test_city_statistics_are_sent_to_the_windows(spark):
+    def window(city, hour, temperature, aqi):
+        start = dt.datetime(2026, 3, 2, hour)
+        return city, start, start + dt.timedelta(days=1), temperature, aqi, *[None] * 6
+
+    schema = "city string, window_start timestamp, window_end timestamp, " + ", ".join(f"avg_{m} double" for m in MEASURES)
+    rows = [window("A", 1, 1.0, 1.0), window("A", 2, 2.0, 5.0), window("A", 2, 2.0, 5.0), window("", 1, None, None),
+            window(None, 1, 3.0, 3.0)]
+    found = windows.enrich_windows(spark.createDataFrame(rows, schema).hint("merge"))
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.city, r.window_start.hour, r.temp_aqi_corr and round(r.temp_aqi_corr, 9)) for r in found.collect()) == [
+        ("", 1, None), ("A", 1, 1.0), ("A", 2, 1.0), ("A", 2, 1.0)]
